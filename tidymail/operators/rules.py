@@ -246,15 +246,19 @@ def drop_trace(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith(TRACE_PREFIX)])
 
 
-def clean_pair(df: DataFrame, line1: Column | str, line2: Column | str,
-               out1: str, out2: str) -> DataFrame:
-    """Append the cleaned pair as ``out1`` and ``out2``, keeping all input columns.
+def seal(df: DataFrame, keep: list[Column | str], results: list[Column]) -> DataFrame:
+    """Project ``keep`` and ``results``, emitting the results through a one-row generator.
 
-    The result columns are emitted through a one-row generator.  Catalyst does
-    not push a filter on generator output below the generator, so a caller's
-    filter on a cleaned column stays a small predicate on top instead of being
-    expanded into a copy of every rule.
+    Catalyst does not push a filter on generator output below the generator,
+    so a later filter on a result stays a small predicate on top instead of
+    being expanded into a copy of every rule it depends on.
     """
+    return df.select(*keep, F.inline(F.array(F.struct(*results))))
+
+
+def clean_pair(df: DataFrame, line1: Column | str, line2: Column | str,
+               out1: str, out2: str) -> DataFrame:
+    """Append the cleaned pair as ``out1`` and ``out2``, keeping all input columns."""
     traced = cleaning_trace(df, line1, line2)
-    pair = F.struct(tc("out1").alias(out1), tc("out2").alias(out2))
-    return traced.select(*[F.col(f"`{c}`") for c in df.columns], F.inline(F.array(pair)))
+    return seal(traced, [F.col(f"`{c}`") for c in df.columns],
+                [tc("out1").alias(out1), tc("out2").alias(out2)])

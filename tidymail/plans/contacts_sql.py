@@ -8,6 +8,8 @@ table names).  They are checks of the Spark jobs, not a second engine.
 
 from __future__ import annotations
 
+import re
+
 from tidymail.functions.vocabulary import directional_words, street_type_words
 
 
@@ -21,8 +23,25 @@ WORD_RE = r"[\p{L}\p{Nd}_]+"
 PIECE_RE = r"[\p{L}\p{Nd}_]+|[^\p{L}\p{Nd}_]+"
 
 
-def cleaning_steps_sql(source: str, key: str = "contact_id, loaded_at") -> str:
-    """WITH clauses that clean ``source``(line1, line2); the last one is ``cleaned``."""
+_STEP_NAMES = ("src", "step_a2", "step_a", "feats", "step_b2", "step_b", "step_c3", "step_c2",
+               "step_c", "r10", "r11", "r12", "r13", "cleaned")
+
+
+def cleaning_steps_sql(source: str, prefix: str = "") -> str:
+    """WITH clauses that clean ``source``(line1, line2); the last one is ``cleaned``.
+
+    ``prefix`` is put before every clause name, so that two cleanings can be
+    chained in one statement.
+    """
+    sql = _steps_sql(source)
+    if prefix:
+        for name in _STEP_NAMES:
+            sql = re.sub(rf"\b{name}\b(?= AS \(|\n|$)", prefix + name, sql)
+            sql = re.sub(rf"FROM {name}\b", f"FROM {prefix}{name}", sql)
+    return sql
+
+
+def _steps_sql(source: str) -> str:
     words = f"regexp_extract_all(upper(@), '{WORD_RE}')"
     return f"""
 WITH src AS (
