@@ -1,15 +1,18 @@
 """Per-line features that the cleaning rules test, as Spark column expressions.
 
-Every function maps ``Column`` to ``Column`` and uses only built-in Spark
-functions, so the work stays inside the JVM and needs no Python worker.
+Every function returns a ``Column`` built from built-in Spark functions, so
+the work stays inside the JVM and needs no Python worker.
 
 Dictionary words are found by splitting the upper-cased line into words and
-testing each word against a literal set (``isin`` becomes a hash-set lookup),
-which is much cheaper than one large alternation regex.
+testing each word against a literal set (``IN`` becomes a hash-set lookup),
+which is much cheaper than one large alternation regex.  The functions that
+use a word set take the *name* of the column they read.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,22 +71,37 @@ def words(line: Column | str) -> Column:
     return F.regexp_extract_all(F.upper(_col(line)), F.lit(WORD_PATTERN), 0)
 
 
-def find_street_types(line_words: Column) -> Column:
-    """Street-type words among ``line_words``, in order, repeats kept."""
-    vocab = list(street_type_words())
-    return F.filter(line_words, lambda w: w.isin(vocab))
+def _sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+@lru_cache(maxsize=None)
+def _sql_set(words: tuple[str, ...]) -> str:
+    return "(" + ", ".join(_sql_string(w) for w in words) + ")"
+
+
+def _name(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
 
+# The word sets are written into SQL text and parsed once per expression: the
+# optimizer turns ``IN`` with many literals into a hash-set lookup, and one
+# parse is far cheaper than building hundreds of literal columns one by one.
 
-def find_directional(line_words: Column) -> Column:
-    """The first compass word among ``line_words``, or null."""
-    vocab = list(directional_words())
-    return F.get(F.filter(line_words, lambda w: w.isin(vocab)), 0)
+def find_street_types(words_column: str) -> Column:
+    """Street-type words among the words in column ``words_column``, in order, repeats kept."""
+    return F.expr(f"filter({_name(words_column)}, w -> w IN {_sql_set(street_type_words())})")
 
 
-def find_directionals(line_words: Column) -> Column:
-    """Every compass word among ``line_words``, in order."""
-    vocab = list(directional_words())
-    return F.filter(line_words, lambda w: w.isin(vocab))
+def find_directionals(words_column: str) -> Column:
+    """Every compass word among the words in column ``words_column``, in order."""
+    return F.expr(f"filter({_name(words_column)}, w -> w IN {_sql_set(directional_words())})")
+
+
+def find_directional(words_column: str) -> Column:
+    """The first compass word among the words in column ``words_column``, or null."""
+    return F.get(find_directionals(words_column), 0)
 
 
 def locate(line: Column | str, text: str) -> Column:
@@ -96,27 +114,20 @@ def locate_po_box(line: Column | str) -> Column:
     return locate(line, PO_BOX)
 
 
-def is_numbered_street(line: Column | str) -> Column:
-    """True when the line is only numbers, street types and ordinal suffixes.
+def is_numbered_street(line_column: str) -> Column:
+    """True when the line in column ``line_column`` is only numbers, street types and ordinals.
 
     The upper-cased line loses every whole street-type word, then every
     ``ST``, ``ND``, ``RD`` and ``TH`` in one left-to-right pass; the line is a
     numbered street when nothing with a character code 65 to 122 is left.
     """
-    vocab = list(street_type_words())
-    pieces = F.regexp_extract_all(F.upper(_col(line)), F.lit(PIECE_PATTERN), 0)
-    kept = F.array_join(F.filter(pieces, lambda p: ~p.isin(vocab)), "")
-    return ~F.regexp_replace(kept, ORDINAL_PATTERN, "").rlike(LETTERS_PATTERN)
+    pieces = f"regexp_extract_all(upper({_name(line_column)}), {_sql_string(PIECE_PATTERN)}, 0)"
+    kept = f"array_join(filter({pieces}, p -> NOT p IN {_sql_set(street_type_words())}), '')"
+    rest = f"regexp_replace({kept}, {_sql_string(ORDINAL_PATTERN)}, '')"
+    return F.expr(f"NOT ({rest} RLIKE {_sql_string(LETTERS_PATTERN)})")
 
 
 def trim_to_anchor(line: Column | str, anchor: Column) -> Column:
     """The line from the first occurrence of ``anchor`` (a substring) to its end."""
     line = _col(line)
     return F.substr(line, F.instr(line, anchor))
-
-
-def position_of(line: Column | str, text: Column) -> Column:
-    """1-based position of the column value ``text`` inside ``line``; 0 if absent."""
-    line = _col(line)
-    # instr() wants a literal needle; locate() accepts a column.
-    return F.locate(text, line)

@@ -91,7 +91,7 @@ def _step_b(pri: Column, sec: Column, p: dict, s: dict) -> Column:
         .when(p["box"] > 0, result("R4", box_from_pri, F.lit("")))
         .when(p["dir"].isNotNull(), result("R5", pri, F.lit("")))
         .when(
-            p["has_type"] & fx.is_numbered_street(pri),
+            p["has_type"] & fx.is_numbered_street(t("pri")),
             result("R6", fx.trim_to_anchor(pri, p["first"]), F.lit("")),
         )
         .when(
@@ -161,10 +161,10 @@ def cleaning_trace(df: DataFrame, line1: Column | str, line2: Column | str) -> D
     )
     staged = staged.select(
         "*",
-        fx.find_street_types(tc("p_words")).alias(t("p_types")),
-        fx.find_directional(tc("p_words")).alias(t("p_dir")),
-        fx.find_street_types(tc("s_words")).alias(t("s_types")),
-        fx.find_directional(tc("s_words")).alias(t("s_dir")),
+        fx.find_street_types(t("p_words")).alias(t("p_types")),
+        fx.find_directional(t("p_words")).alias(t("p_dir")),
+        fx.find_street_types(t("s_words")).alias(t("s_types")),
+        fx.find_directional(t("s_words")).alias(t("s_dir")),
     )
     p = {
         "has_digit": F.size(tc("p_nums")) > 0,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidymail.functions import features as fx
 from tidymail.operators.clean import clean_addresses as clean_table
 from tidymail.operators.clean import legacy_layout, pack_lines, unpack_lines
+from tidymail.operators.corrected import corrected_clean
 from tidymail.operators.rules import cleaning_trace, tc
 from tidymail.sources.tables import read_table
 
@@ -42,6 +43,13 @@ def clean_addresses_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return legacy_layout(contacts(spark, tables_dir), "line1", "line2")
 
 
+def corrected_clean_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every contact record cleaned in the corrected mode (legacy quirks fixed)."""
+    fixed = corrected_clean(contacts(spark, tables_dir), "line1", "line2")
+    return fixed.select(*KEY, "line1", "line2", F.col("fixed_line1").alias("clean_line1"),
+                        F.col("fixed_line2").alias("clean_line2"))
+
+
 # Features of the raw lines -------------------------------------------------
 
 def fill_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,22 +74,25 @@ def has_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
                      F.coalesce(fx.has_letters("line2"), F.lit(False)).alias("letters2"))
 
 
-def _words(line: str):
-    return fx.words(F.coalesce(F.col(line), F.lit("")))
+def _with_words(df: DataFrame) -> DataFrame:
+    """Add the words of each line (null read as empty) as columns w1 and w2."""
+    return df.select(*KEY, fx.words(F.coalesce("line1", F.lit(""))).alias("w1"),
+                     fx.words(F.coalesce("line2", F.lit(""))).alias("w2"))
 
 
 def find_street_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Street-type words of each line, in order, with repeats."""
-    df = contacts(spark, tables_dir)
-    return df.select(*KEY, fx.find_street_types(_words("line1")).alias("types1"),
-                     fx.find_street_types(_words("line2")).alias("types2"))
+    df = _with_words(contacts(spark, tables_dir))
+    return df.select(*KEY, fx.find_street_types("w1").alias("types1"),
+                     fx.find_street_types("w2").alias("types2"))
 
 
 def find_directional(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first compass word of each line, or null."""
     df = contacts(spark, tables_dir)
-    return df.select(*KEY, fx.find_directional(_words("line1")).alias("dir1"),
-                     fx.find_directional(_words("line2")).alias("dir2"))
+    words = df.select(*KEY, fx.words("line1").alias("w1"), fx.words("line2").alias("w2"))
+    return words.select(*KEY, fx.find_directional("w1").alias("dir1"),
+                        fx.find_directional("w2").alias("dir2"))
 
 
 def locate_po_box(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,12 +107,10 @@ def locate_po_box(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def is_numbered_street(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each line is only numbers, street types and ordinal suffixes."""
-    df = contacts(spark, tables_dir)
-    return df.select(
-        *KEY,
-        fx.is_numbered_street(F.coalesce("line1", F.lit(""))).alias("numbered1"),
-        fx.is_numbered_street(F.coalesce("line2", F.lit(""))).alias("numbered2"),
-    )
+    df = contacts(spark, tables_dir).select(*KEY, F.coalesce("line1", F.lit("")).alias("l1"),
+                                            F.coalesce("line2", F.lit("")).alias("l2"))
+    return df.select(*KEY, fx.is_numbered_street("l1").alias("numbered1"),
+                     fx.is_numbered_street("l2").alias("numbered2"))
 
 
 def trim_to_anchor(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tidymail.functions.vocabulary import directional_abbreviations, street_type
 from tidymail.operators.audit import audit_rules, rule_counts
 from tidymail.operators.clean import clean_addresses as clean_table
 from tidymail.operators.clean import pack_lines, unpack_lines
-from tidymail.operators.normalize import normalize_line, standardize_line
+from tidymail.operators.normalize import literal_map, normalize_line, standardize_line
 from tidymail.operators.rules import clean_pair
 from tidymail.plans.contacts import KEY, clean_addresses, contacts
 
@@ -114,12 +114,12 @@ def removed_prefix_top(spark: SparkSession, tables_dir: str, top: int = 20) -> D
 # Words ---------------------------------------------------------------------
 
 def _word_counts(df: DataFrame, found, abbreviations: dict[str, str]) -> DataFrame:
-    words = F.concat(found(fx.words(F.coalesce("line1", F.lit("")))),
-                     found(fx.words(F.coalesce("line2", F.lit("")))))
-    counts = (df.select(F.explode(words).alias("word"))
+    words = df.select(fx.words(F.coalesce("line1", F.lit(""))).alias("w1"),
+                      fx.words(F.coalesce("line2", F.lit(""))).alias("w2"))
+    counts = (words.select(F.explode(F.concat(found("w1"), found("w2"))).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))
-    lookup = F.create_map(*[F.lit(x) for pair in abbreviations.items() for x in pair])
-    return counts.select("word", "occurrences", F.element_at(lookup, F.col("word")).alias("abbreviation"))
+    lookup = literal_map(abbreviations)
+    return counts.select("word", "occurrences", F.try_element_at(lookup, F.col("word")).alias("abbreviation"))
 
 
 def street_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
