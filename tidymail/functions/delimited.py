@@ -60,11 +60,10 @@ def header_names(fields: Column) -> Column:
     ignoring case, gets its 0-based position appended at every occurrence.
     """
     named = F.transform(fields, lambda n, i: F.when(n.isNull() | (n == ""), F.concat(F.lit("_c"), i.cast("string"))).otherwise(n))
-    lowered = F.transform(named, lambda n: F.lower(n))
     return F.transform(
         named,
         lambda n, i: F.when(
-            F.size(F.filter(lowered, lambda m: m == F.lower(n))) > 1,
+            F.size(F.filter(named, lambda m: F.lower(m) == F.lower(n))) > 1,
             F.concat(n, i.cast("string")),
         ).otherwise(n),
     )
@@ -72,5 +71,6 @@ def header_names(fields: Column) -> Column:
 
 def fit_width(values: Column, width: Column) -> Column:
     """``values`` padded with nulls or cut to exactly ``width`` entries."""
-    return F.transform(F.sequence(F.lit(1), F.greatest(width, F.lit(1))),
-                       lambda i: F.get(values, i - 1))
+    n = F.size(values)
+    padding = F.array_repeat(F.lit(None).cast("string"), F.greatest(width - n, F.lit(0)))
+    return F.when(n >= width, F.slice(values, 1, width)).otherwise(F.concat(values, padding))

@@ -16,6 +16,7 @@ are written from its own partition only.  Output paths are resolved under an
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,18 +37,39 @@ from tidymail.sources.scratch import new_work_dir
 from tidymail.sources.tables import read_table
 
 RESULT_NAMES = [c.lower() for c in LEGACY_COLUMNS]
+# Feed outputs written at the same time.
+WRITE_THREADS = 8
+# Largest per-file or per-feed table joined by broadcast.
+BROADCAST_MAX_ROWS = 200_000
 
 
 def _specs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_specs")
+    # One row per feed: a small control table, read as it is.
+    return read_table(spark, tables_dir, "feed_specs", spread=False)
 
 
-def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = read_table(spark, tables_dir, "feed_lines")
+def _lines(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
+    lines = read_table(spark, tables_dir, "feed_lines", spread=spread)
     specs = _specs(spark, tables_dir).select("feed_id", "data_sep", "has_header")
     return lines.join(specs, "feed_id")
 
 
+def _first_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first line of every file; the filter on line_no reaches the Parquet scan."""
+    lines = read_table(spark, tables_dir, "feed_lines", spread=False).where(F.col("line_no") == 1)
+    specs = _specs(spark, tables_dir).select("feed_id", "data_sep", "has_header")
+    return lines.join(specs, "feed_id")
+
+
+def _small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    Header and spec tables hold one row per file or feed; counting them is a
+    cheap job, and beyond the bound the join stays a shuffle join.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def _parse(line: Column, sep: Column) -> Column:
     return decode_fields(split_fields(line, sep))
 
@@ -56,22 +78,22 @@ def _parse(line: Column, sep: Column) -> Column:
 
 def file_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column names of every file: its first line, or the feed's separate header."""
-    lines = _lines(spark, tables_dir)
-    inline = (lines.where(F.col("has_header") & (F.col("line_no") == 1))
+    firsts = _first_lines(spark, tables_dir)
+    inline = (firsts.where(F.col("has_header"))
               .select("feed_id", "file_name",
                       header_names(_parse(F.col("raw_line"), F.col("data_sep"))).alias("names")))
     specs = _specs(spark, tables_dir)
     sidecar_names = (specs.where(~F.col("has_header"))
                      .select("feed_id", header_names(_parse(F.col("header_text"), F.col("header_sep")))
                              .alias("names")))
-    files = lines.where(~F.col("has_header")).select("feed_id", "file_name").distinct()
+    files = firsts.where(~F.col("has_header")).select("feed_id", "file_name").distinct()
     return inline.unionByName(files.join(sidecar_names, "feed_id"))
 
 
 def feed_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One header per feed: the separate header, or the first line of its first file."""
     specs = _specs(spark, tables_dir)
-    first_files = (_lines(spark, tables_dir).where(F.col("has_header") & (F.col("line_no") == 1))
+    first_files = (_first_lines(spark, tables_dir).where(F.col("has_header"))
                    .groupBy("feed_id")
                    .agg(F.min_by(F.struct("raw_line", "data_sep"), F.col("file_name")).alias("h")))
     inline = first_files.select(
@@ -132,9 +154,11 @@ def data_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = _lines(spark, tables_dir).where(
         ~is_blank(F.col("raw_line")) & ~(F.col("has_header") & (F.col("line_no") == 1)))
-    rows = lines.join(file_headers(spark, tables_dir), ["feed_id", "file_name"])
-    values = fit_width(_parse(F.col("raw_line"), F.col("data_sep")), F.size("names"))
-    return rows.select("feed_id", "file_name", "line_no", "has_header", "names", values.alias("values"))
+    rows = lines.join(_small(file_headers(spark, tables_dir)), ["feed_id", "file_name"])
+    parsed = rows.select("feed_id", "file_name", "line_no", "has_header", "names",
+                         _parse(F.col("raw_line"), F.col("data_sep")).alias("fields"))
+    return parsed.select("feed_id", "file_name", "line_no", "has_header", "names",
+                         fit_width(F.col("fields"), F.size("names")).alias("values"))
 
 
 def _long(rows: DataFrame) -> DataFrame:
@@ -245,13 +269,17 @@ def stage_cleaned_rows(spark: SparkSession, tables_dir: str, has_header: bool |
     return spark.read.schema(rows.schema).parquet(staging)
 
 
-def write_feed(spark: SparkSession, staged: DataFrame, feed: FeedOutput) -> None:
-    """Write one feed's Data and Header from its staged partition."""
+def _wide(staged: DataFrame, feed: FeedOutput) -> DataFrame:
+    """One feed's staged rows as its own columns, then the three results."""
     rows = staged.where(F.col("feed_id") == feed.feed_id)
     width = len(feed.columns) - len(LEGACY_COLUMNS)
-    wide = rows.select(*[F.get(F.col("values"), i).alias(f"_{i}") for i in range(width)],
+    return rows.select(*[F.get(F.col("values"), i).alias(f"_{i}") for i in range(width)],
                        *LEGACY_COLUMNS)
-    delimited.replace_output(spark, wide, feed.columns, feed.out, feed.data_sep)
+
+
+def write_feed(spark: SparkSession, staged: DataFrame, feed: FeedOutput) -> None:
+    """Write one feed's Data and Header from its staged partition."""
+    delimited.replace_output(spark, _wide(staged, feed), feed.columns, feed.out, feed.data_sep)
 
 
 def run_feeds(spark: SparkSession, tables_dir: str, output_root: str,
@@ -263,8 +291,10 @@ def run_feeds(spark: SparkSession, tables_dir: str, output_root: str,
     """
     outputs = runnable_outputs(spark, tables_dir, output_root, has_header)
     staged = stage_cleaned_rows(spark, tables_dir, has_header)
-    for feed in outputs:
-        write_feed(spark, staged, feed)
+    # Feeds are independent: their write jobs are submitted concurrently and
+    # share the cluster, instead of waiting for each other.
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        list(pool.map(lambda feed: write_feed(spark, staged, feed), outputs))
     return staged
 
 
@@ -317,11 +347,7 @@ def rerun_replaces_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     outputs = runnable_outputs(spark, tables_dir, root)
     staged = stage_cleaned_rows(spark, tables_dir)
     for feed in outputs:
-        width = len(feed.columns) - len(LEGACY_COLUMNS)
-        rows = staged.where(F.col("feed_id") == feed.feed_id)
-        wide = rows.select(*[F.get(F.col("values"), i).alias(f"_{i}") for i in range(width)],
-                           *LEGACY_COLUMNS)
-        delimited.write_data(wide, feed.out, feed.data_sep)
+        delimited.write_data(_wide(staged, feed), feed.out, feed.data_sep)
     run_feeds(spark, tables_dir, root)
     return _read_lines(spark, outputs, "Data").select("feed_id", F.col("value").alias("data_line"))
 

@@ -135,3 +135,5 @@ GROUP BY norm1, norm2 HAVING count(DISTINCT account_no) >= 2"""
 EXACT_DISTINCT_LINES_SQL = NORMALIZED_STEPS + """
 SELECT account_no, count(DISTINCT norm1) AS exact FROM normalized WHERE norm1 <> ''
 GROUP BY account_no"""
+
+RULE_TOTALS_OVERALL_SQL = "SELECT rule, sum(rows) AS rows FROM (" + RULE_TOTALS_SQL + ") GROUP BY rule"

@@ -60,3 +60,5 @@ WITH base AS (
 )""" + cleaning_steps_sql("merged", "m_").replace("WITH ", ", ", 1) + """
 SELECT contact_id, line1, line2, city, state, zip, updated_at, out1 AS clean_line1, out2 AS clean_line2
 FROM m_cleaned"""
+
+DISTINCT_CHANGES_SQL = "SELECT DISTINCT * FROM contact_changes"
