@@ -9,8 +9,10 @@ pointer jumping, entirely with joins and aggregations:
 3. every record jumps to the label of its label (which is in its component).
 
 A shared value never expands into all pairs of its records, so a value held by
-a third of all records costs one partial minimum per task.  Each round is
-checkpointed to cut the lineage, and the loop ends when no label changes.
+a third of all records costs one partial minimum per task.  The edges are
+hash-partitioned once by record and once by value and checkpointed, so the
+rounds shuffle only the small label tables.  Each round is checkpointed to cut
+the lineage, and the loop ends when no label changes.
 """
 
 from __future__ import annotations
@@ -27,25 +29,31 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     stop when labels are stable; ``max_rounds`` only guards against a broken
     input and raises when reached, so a result is never partial.
     """
-    edges = edges.select("node", "value").distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    spark = nodes.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = edges.select("node", "value").distinct()
+    by_node = edges.repartition(parts, "node").checkpoint()
+    by_value = edges.repartition(parts, "value").checkpoint()
+    labels = nodes.select("node", F.col("node").alias("label")).repartition(parts, "node").checkpoint()
     for _ in range(max_rounds):
-        value_min = (edges.join(labels, "node")
+        value_min = (by_node.join(labels, "node")
                      .groupBy("value").agg(F.min("label").alias("vlabel")))
-        via_values = (edges.join(value_min, "value")
+        via_values = (by_value.join(value_min, "value")
                       .groupBy("node").agg(F.min("vlabel").alias("vlabel")))
-        stepped = (labels.join(via_values, "node", "left")
-                   .select("node", F.least("label", F.coalesce("vlabel", "label")).alias("label")))
+        stepped = labels.join(via_values, "node", "left").select(
+            "node", F.col("label").alias("old"),
+            F.least("label", F.coalesce("vlabel", "label")).alias("label"))
         # Pointer jumping: a node's label is a node of the same component.
         jumped = (stepped.alias("a")
-                  .join(stepped.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-                  .select(F.col("a.node").alias("node"),
+                  .join(stepped.select("node", "label").alias("b"),
+                        F.col("a.label") == F.col("b.node"), "left")
+                  .select(F.col("a.node").alias("node"), F.col("a.old").alias("old"),
                           F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
                           .alias("label"))
+                  .repartition(parts, "node")
                   .checkpoint())
-        changed = (jumped.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        settled = jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0
+        labels = jumped.select("node", "label")
+        if settled:
             return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
