@@ -71,17 +71,17 @@ def words(line: Column | str) -> Column:
     return F.regexp_extract_all(F.upper(_col(line)), F.lit(WORD_PATTERN), 0)
 
 
-def _sql_string(text: str) -> str:
+def sql_string(text: str) -> str:
     """``text`` as a Spark SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 @lru_cache(maxsize=None)
-def _sql_set(words: tuple[str, ...]) -> str:
-    return "(" + ", ".join(_sql_string(w) for w in words) + ")"
+def sql_set(words: tuple[str, ...]) -> str:
+    return "(" + ", ".join(sql_string(w) for w in words) + ")"
 
 
-def _name(column: str) -> str:
+def quote_name(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
@@ -91,12 +91,12 @@ def _name(column: str) -> str:
 
 def find_street_types(words_column: str) -> Column:
     """Street-type words among the words in column ``words_column``, in order, repeats kept."""
-    return F.expr(f"filter({_name(words_column)}, w -> w IN {_sql_set(street_type_words())})")
+    return F.expr(f"filter({quote_name(words_column)}, w -> w IN {sql_set(street_type_words())})")
 
 
 def find_directionals(words_column: str) -> Column:
     """Every compass word among the words in column ``words_column``, in order."""
-    return F.expr(f"filter({_name(words_column)}, w -> w IN {_sql_set(directional_words())})")
+    return F.expr(f"filter({quote_name(words_column)}, w -> w IN {sql_set(directional_words())})")
 
 
 def find_directional(words_column: str) -> Column:
@@ -121,10 +121,15 @@ def is_numbered_street(line_column: str) -> Column:
     ``ST``, ``ND``, ``RD`` and ``TH`` in one left-to-right pass; the line is a
     numbered street when nothing with a character code 65 to 122 is left.
     """
-    pieces = f"regexp_extract_all(upper({_name(line_column)}), {_sql_string(PIECE_PATTERN)}, 0)"
-    kept = f"array_join(filter({pieces}, p -> NOT p IN {_sql_set(street_type_words())}), '')"
-    rest = f"regexp_replace({kept}, {_sql_string(ORDINAL_PATTERN)}, '')"
-    return F.expr(f"NOT ({rest} RLIKE {_sql_string(LETTERS_PATTERN)})")
+    return F.expr(numbered_street_sql(line_column))
+
+
+def numbered_street_sql(line_column: str) -> str:
+    """The test of ``is_numbered_street`` as SQL text over column ``line_column``."""
+    pieces = f"regexp_extract_all(upper({quote_name(line_column)}), {sql_string(PIECE_PATTERN)}, 0)"
+    kept = f"array_join(filter({pieces}, p -> NOT p IN {sql_set(street_type_words())}), '')"
+    rest = f"regexp_replace({kept}, {sql_string(ORDINAL_PATTERN)}, '')"
+    return f"(NOT ({rest} RLIKE {sql_string(LETTERS_PATTERN)}))"
 
 
 def trim_to_anchor(line: Column | str, anchor: Column) -> Column:

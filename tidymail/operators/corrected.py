@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidymail.functions.features import PIECE_PATTERN, _name, _sql_set, _sql_string
+from tidymail.functions.features import PIECE_PATTERN, quote_name, sql_set, sql_string
 from tidymail.functions.vocabulary import street_type_words
 from tidymail.operators.clean import bind_column, check_result_names
 from tidymail.operators.rules import seal
@@ -48,11 +48,11 @@ def street_start(line_column: str) -> Column:
     the latest house number seen and stops at the first street-type word
     that follows one.
     """
-    pieces = f"regexp_extract_all({_name(line_column)}, {_sql_string(PIECE_PATTERN)}, 0)"
-    vocab = _sql_set(street_type_words())
+    pieces = f"regexp_extract_all({quote_name(line_column)}, {sql_string(PIECE_PATTERN)}, 0)"
+    vocab = sql_set(street_type_words())
     step = (f"(acc, p) -> named_struct("
             f"'pos', acc.pos + length(p), "
-            f"'hn', CASE WHEN acc.cut = 0 AND upper(p) RLIKE {_sql_string(HOUSE_NUMBER)} THEN acc.pos ELSE acc.hn END, "
+            f"'hn', CASE WHEN acc.cut = 0 AND upper(p) RLIKE {sql_string(HOUSE_NUMBER)} THEN acc.pos ELSE acc.hn END, "
             f"'cut', CASE WHEN acc.cut = 0 AND acc.hn > 0 AND upper(p) IN {vocab} THEN acc.hn ELSE acc.cut END)")
     start = "named_struct('pos', 1, 'hn', 0, 'cut', 0)"
     return F.expr(f"aggregate({pieces}, {start}, {step}, acc -> acc.cut)")

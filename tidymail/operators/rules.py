@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidymail.functions import features as fx
+from tidymail.functions.vocabulary import directional_words, street_type_words
 
 # Prefix of the working columns added by ``cleaning_trace``.
 TRACE_PREFIX = "_tm_"
@@ -55,73 +56,96 @@ def _check_free(df: DataFrame) -> None:
         raise ValueError(f"input columns {clash} use the reserved prefix {TRACE_PREFIX!r}")
 
 
-def choose_primary(in1: Column, in2: Column) -> Column:
-    """R1: the first line if it has a digit, otherwise the second."""
-    return F.when(fx.has_digit(in1), in1).otherwise(in2)
+# Each stage below is SQL text over the working columns: the optimizer sees
+# the same expressions as with the Column API, and building the plan costs one
+# parse per stage instead of thousands of calls into the JVM.
 
+def _q(name: str) -> str:
+    return f"`{t(name)}`"
 
-def drop_repeated_line(pri: Column, in2: Column) -> Column:
-    """R2: the second line, or empty when it equals the primary ignoring case."""
-    return F.when(F.upper(pri) == F.upper(in2), F.lit("")).otherwise(in2)
 
+def _lit(text: str) -> str:
+    return fx.sql_string(text)
 
-def _step_b(pri: Column, sec: Column, p: dict, s: dict) -> Column:
-    """Rules R3 to R7 as one CASE chain over a struct (rule, b1, b2).
+
+def _features(side: str, line: str) -> list[str]:
+    """Digit runs and PO box position of the working line ``line`` (side p or s)."""
+    return [
+        f"coalesce(regexp_extract_all({_q(line)}, {_lit(fx.DIGITS_PATTERN)}, 0), "
+        f"CAST(array() AS array<string>)) AS {_q(side + '_nums')}",
+        f"instr({_q(line)}, {_lit(fx.PO_BOX)}) AS {_q(side + '_box')}",
+    ]
+
+
+def _words(side: str, line: str) -> str:
+    # Words are only split for lines that have a digit: no rule looks at the
+    # words of a digit-free line.
+    return (f"CASE WHEN size({_q(side + '_nums')}) > 0 THEN regexp_extract_all(upper({_q(line)}), "
+            f"{_lit(fx.WORD_PATTERN)}, 0) END AS {_q(side + '_words')}")
+
+
+def _word_sets(side: str) -> list[str]:
+    words = _q(side + "_words")
+    streets = fx.sql_set(street_type_words())
+    compass = fx.sql_set(directional_words())
+    return [f"filter({words}, w -> w IN {streets}) AS {_q(side + '_types')}",
+            f"get(filter({words}, w -> w IN {compass}), 0) AS {_q(side + '_dir')}"]
+
+
+def _step_b_sql() -> str:
+    """Rules R3 to R7 as one CASE over a struct (rule, b1, b2); the first match wins.
 
     CASE evaluates its branches lazily, so the costlier tests (the
     numbered-street test in particular) only run on rows that reach them.
     """
-    box_from_pri = F.substr(pri, p["box"])
-
-    def result(rule: Column | str, b1: Column, b2: Column) -> Column:
-        rule = F.lit(rule) if isinstance(rule, str) else rule
-        return F.struct(rule.alias("rule"), b1.alias("b1"), b2.alias("b2"))
-
-    r3 = (p["box"] > 0) & (s["box"] == 0) & s["has_digit"] & s["has_type"]
-    r3_result = result(
-        F.when(s["dir"].isNotNull(), F.lit("R3a")).otherwise(F.lit("R3b")),
-        F.when(s["dir"].isNotNull(), sec).otherwise(fx.trim_to_anchor(sec, s["last"])),
-        box_from_pri,
-    )
-    last_pos = F.instr(pri, p["last"])
-    type_pos = F.instr(pri, p["first_type"])
-    return (
-        F.when(~p["has_digit"], result(NO_RULE, F.lit(""), F.lit("")))
-        .when(r3, r3_result)
-        .when(p["box"] > 0, result("R4", box_from_pri, F.lit("")))
-        .when(p["dir"].isNotNull(), result("R5", pri, F.lit("")))
-        .when(
-            p["has_type"] & fx.is_numbered_street(t("pri")),
-            result("R6", fx.trim_to_anchor(pri, p["first"]), F.lit("")),
-        )
-        .when(
-            p["has_type"] & (last_pos < type_pos),
-            result("R7a", fx.trim_to_anchor(pri, p["last"]), F.lit("")),
-        )
-        .when(p["has_type"], result("R7b", fx.trim_to_anchor(pri, p["first"]), F.lit("")))
-        .otherwise(result(NO_RULE, F.lit(""), F.lit("")))
-    )
-
-
-def _step_c(sec: Column, b1: Column, b2: Column, s: dict) -> Column:
-    """Rules R8 and R9 as one CASE chain over a struct (rule, c1, c2)."""
-    runs = s["has_digit"] & (b2 == "")
-    first_digit_pos = F.instr(sec, s["first"])
-    r8 = runs & (s["box"] > 0) & (s["box"] < first_digit_pos)
-    r9 = runs & s["has_type"]
-
-    def place(rule: str, candidate: Column) -> Column:
-        return F.struct(
-            F.lit(rule).alias("rule"),
-            F.when(b1 == "", candidate).otherwise(b1).alias("c1"),
-            F.when(b1 == "", F.lit("")).otherwise(candidate).alias("c2"),
-        )
-
-    return (
-        F.when(r8, place("R8", F.substr(sec, s["box"])))
-        .when(r9, place("R9", fx.trim_to_anchor(sec, s["last"])))
-        .otherwise(F.struct(F.lit(NO_RULE).alias("rule"), b1.alias("c1"), b2.alias("c2")))
-    )
+    pri, sec = _q("pri"), _q("sec")
+    p_last, p_first = f"try_element_at({_q('p_nums')}, -1)", f"get({_q('p_nums')}, 0)"
+    s_last = f"try_element_at({_q('s_nums')}, -1)"
+    p_type = f"coalesce(size({_q('p_types')}) > 0, false)"
+    s_type = f"coalesce(size({_q('s_types')}) > 0, false)"
+
+    def result(rule: str, b1: str, b2: str = "''") -> str:
+        return f"named_struct('rule', {rule}, 'b1', {b1}, 'b2', {b2})"
+
+    box_from_pri = f"substr({pri}, {_q('p_box')})"
+    r3 = (f"{_q('p_box')} > 0 AND {_q('s_box')} = 0 AND size({_q('s_nums')}) > 0 AND {s_type}")
+    r3_rule = f"CASE WHEN {_q('s_dir')} IS NOT NULL THEN 'R3a' ELSE 'R3b' END"
+    r3_line = f"CASE WHEN {_q('s_dir')} IS NOT NULL THEN {sec} ELSE substr({sec}, instr({sec}, {s_last})) END"
+    return f"""CASE
+      WHEN size({_q('p_nums')}) = 0 THEN {result(_lit(NO_RULE), "''")}
+      WHEN {r3} THEN {result(r3_rule, r3_line, box_from_pri)}
+      WHEN {_q('p_box')} > 0 THEN {result("'R4'", box_from_pri)}
+      WHEN {_q('p_dir')} IS NOT NULL THEN {result("'R5'", pri)}
+      WHEN {p_type} AND {fx.numbered_street_sql(t('pri'))}
+        THEN {result("'R6'", f"substr({pri}, instr({pri}, {p_first}))")}
+      WHEN {p_type} AND instr({pri}, {p_last}) < instr({pri}, get({_q('p_types')}, 0))
+        THEN {result("'R7a'", f"substr({pri}, instr({pri}, {p_last}))")}
+      WHEN {p_type} THEN {result("'R7b'", f"substr({pri}, instr({pri}, {p_first}))")}
+      ELSE {result(_lit(NO_RULE), "''")}
+    END AS {_q('b')}"""
+
+
+def _step_c_sql() -> str:
+    """Rules R8 and R9 as one CASE over a struct (rule, c1, c2).
+
+    The candidate goes to the first line if step B left it empty, otherwise
+    to the second.
+    """
+    sec, b1, b2 = _q("sec"), _q("b1"), _q("b2")
+    runs = f"size({_q('s_nums')}) > 0 AND {b2} = ''"
+    s_first, s_last = f"get({_q('s_nums')}, 0)", f"try_element_at({_q('s_nums')}, -1)"
+
+    def place(rule: str, candidate: str) -> str:
+        return (f"named_struct('rule', '{rule}', 'c1', CASE WHEN {b1} = '' THEN {candidate} ELSE {b1} END, "
+                f"'c2', CASE WHEN {b1} = '' THEN '' ELSE {candidate} END)")
+
+    return f"""CASE
+      WHEN {runs} AND {_q('s_box')} > 0 AND {_q('s_box')} < instr({sec}, {s_first})
+        THEN {place('R8', f"substr({sec}, {_q('s_box')})")}
+      WHEN {runs} AND coalesce(size({_q('s_types')}) > 0, false)
+        THEN {place('R9', f"substr({sec}, instr({sec}, {s_last}))")}
+      ELSE named_struct('rule', {_lit(NO_RULE)}, 'c1', {b1}, 'c2', {b2})
+    END AS {_q('c')}"""
 
 
 def cleaning_trace(df: DataFrame, line1: Column | str, line2: Column | str) -> DataFrame:
@@ -134,110 +158,49 @@ def cleaning_trace(df: DataFrame, line1: Column | str, line2: Column | str) -> D
     _check_free(df)
     l1 = F.col(line1) if isinstance(line1, str) else line1
     l2 = F.col(line2) if isinstance(line2, str) else line2
+    letters = _lit(fx.LETTERS_PATTERN)
 
     # Step A.  Null lines read as empty strings.
-    staged = df.select(
-        "*",
-        F.coalesce(l1, F.lit("")).alias(t("in1")),
-        F.coalesce(l2, F.lit("")).alias(t("in2")),
-    )
-    pri_expr = choose_primary(tc("in1"), tc("in2"))
-    staged = staged.select("*", pri_expr.alias(t("pri")))
-    staged = staged.select("*", drop_repeated_line(tc("pri"), tc("in2")).alias(t("sec")))
-
-    # Features.  Words are only split for lines that have a digit, since no
-    # rule looks at the words of a digit-free line.
-    staged = staged.select(
-        "*",
-        fx.extract_numbers(tc("pri")).alias(t("p_nums")),
-        fx.extract_numbers(tc("sec")).alias(t("s_nums")),
-        fx.locate_po_box(tc("pri")).alias(t("p_box")),
-        fx.locate_po_box(tc("sec")).alias(t("s_box")),
-    )
-    staged = staged.select(
-        "*",
-        F.when(F.size(tc("p_nums")) > 0, fx.words(tc("pri"))).alias(t("p_words")),
-        F.when(F.size(tc("s_nums")) > 0, fx.words(tc("sec"))).alias(t("s_words")),
-    )
-    staged = staged.select(
-        "*",
-        fx.find_street_types(t("p_words")).alias(t("p_types")),
-        fx.find_directional(t("p_words")).alias(t("p_dir")),
-        fx.find_street_types(t("s_words")).alias(t("s_types")),
-        fx.find_directional(t("s_words")).alias(t("s_dir")),
-    )
-    p = {
-        "has_digit": F.size(tc("p_nums")) > 0,
-        "first": fx.first_number(tc("p_nums")),
-        "last": fx.last_number(tc("p_nums")),
-        "box": tc("p_box"),
-        "dir": tc("p_dir"),
-        "has_type": F.coalesce(F.size(tc("p_types")) > 0, F.lit(False)),
-        "first_type": F.get(tc("p_types"), 0),
-    }
-    s = {
-        "has_digit": F.size(tc("s_nums")) > 0,
-        "first": fx.first_number(tc("s_nums")),
-        "last": fx.last_number(tc("s_nums")),
-        "box": tc("s_box"),
-        "dir": tc("s_dir"),
-        "has_type": F.coalesce(F.size(tc("s_types")) > 0, F.lit(False)),
-    }
-
-    # Step B.
-    staged = staged.select("*", _step_b(tc("pri"), tc("sec"), p, s).alias(t("b")))
-    staged = staged.select(
-        "*",
-        tc("b.rule").alias(t("step_b")),
-        tc("b.b1").alias(t("b1")),
-        tc("b.b2").alias(t("b2")),
-    )
-
-    # Step C.
-    staged = staged.select("*", _step_c(tc("sec"), tc("b1"), tc("b2"), s).alias(t("c")))
-    staged = staged.select(
-        "*",
-        tc("c.rule").alias(t("step_c")),
-        tc("c.c1").alias(t("c1")),
-        tc("c.c2").alias(t("c2")),
-    )
-
-    # Step D: every rule runs, in order, on the result of the one before.
-    # R10: blank a first line with no letter; the second is not checked.
-    staged = staged.select(
-        "*",
-        F.when(fx.has_letters(tc("c1")), tc("c1")).otherwise(F.lit("")).alias(t("r10_1")),
-        tc("c2").alias(t("r10_2")),
-    )
-    # R11: drop a second line equal to the first ignoring case, or contained in it.
-    contained = (tc("r10_2") != "") & tc("r10_1").contains(tc("r10_2"))
-    staged = staged.select(
-        "*",
-        tc("r10_1").alias(t("r11_1")),
-        F.when((F.upper(tc("r10_1")) == F.upper(tc("r10_2"))) | contained, F.lit(""))
-        .otherwise(tc("r10_2"))
-        .alias(t("r11_2")),
-    )
-    # R12: cut the first line before " ATT ".
-    staged = staged.select(
-        "*",
-        F.substring_index(tc("r11_1"), fx.ATTENTION, 1).alias(t("r12_1")),
-        tc("r11_2").alias(t("r12_2")),
-    )
-    # R13: promote the second line when the first is empty.
-    promote = (tc("r12_1") == "") & (tc("r12_2") != "")
-    staged = staged.select(
-        "*",
-        F.when(promote, tc("r12_2")).otherwise(tc("r12_1")).alias(t("r13_1")),
-        F.when(promote, F.lit("")).otherwise(tc("r12_2")).alias(t("r13_2")),
-    )
-    # R14: when nothing is left, return the inputs in their original places.
-    fall_back = (tc("r13_1") == "") & (tc("r13_2") == "")
-    staged = staged.select(
-        "*",
-        F.when(fall_back, tc("in1")).otherwise(tc("r13_1")).alias(t("out1")),
-        F.when(fall_back, tc("in2")).otherwise(tc("r13_2")).alias(t("out2")),
-    )
+    staged = df.select("*", F.coalesce(l1, F.lit("")).alias(t("in1")),
+                       F.coalesce(l2, F.lit("")).alias(t("in2")))
+    stages = [
+        # R1: the first line if it has a digit, otherwise the second.
+        [f"CASE WHEN {_q('in1')} RLIKE {_lit(fx.DIGITS_PATTERN)} THEN {_q('in1')} ELSE {_q('in2')} END "
+         f"AS {_q('pri')}"],
+        # R2: the second line, or empty when it equals the primary ignoring case.
+        [f"CASE WHEN upper({_q('pri')}) = upper({_q('in2')}) THEN '' ELSE {_q('in2')} END AS {_q('sec')}"],
+        _features("p", "pri") + _features("s", "sec"),
+        [_words("p", "pri"), _words("s", "sec")],
+        _word_sets("p") + _word_sets("s"),
+        # Step B.
+        [_step_b_sql()],
+        [f"{_q('b')}.rule AS {_q('step_b')}", f"{_q('b')}.b1 AS {_q('b1')}", f"{_q('b')}.b2 AS {_q('b2')}"],
+        # Step C.
+        [_step_c_sql()],
+        [f"{_q('c')}.rule AS {_q('step_c')}", f"{_q('c')}.c1 AS {_q('c1')}", f"{_q('c')}.c2 AS {_q('c2')}"],
+        # Step D: every rule runs, in order, on the result of the one before.
+        # R10: blank a first line with no letter; the second is not checked.
+        [f"CASE WHEN {_q('c1')} RLIKE {letters} THEN {_q('c1')} ELSE '' END AS {_q('r10_1')}",
+         f"{_q('c2')} AS {_q('r10_2')}"],
+        # R11: drop a second line equal to the first ignoring case, or contained in it.
+        [f"{_q('r10_1')} AS {_q('r11_1')}",
+         f"CASE WHEN upper({_q('r10_1')}) = upper({_q('r10_2')}) OR ({_q('r10_2')} <> '' "
+         f"AND contains({_q('r10_1')}, {_q('r10_2')})) THEN '' ELSE {_q('r10_2')} END AS {_q('r11_2')}"],
+        # R12: cut the first line before " ATT ".
+        [f"substring_index({_q('r11_1')}, {_lit(fx.ATTENTION)}, 1) AS {_q('r12_1')}",
+         f"{_q('r11_2')} AS {_q('r12_2')}"],
+        # R13: promote the second line when the first is empty.
+        [f"CASE WHEN {_q('r12_1')} = '' AND {_q('r12_2')} <> '' THEN {_q('r12_2')} ELSE {_q('r12_1')} END "
+         f"AS {_q('r13_1')}",
+         f"CASE WHEN {_q('r12_1')} = '' AND {_q('r12_2')} <> '' THEN '' ELSE {_q('r12_2')} END AS {_q('r13_2')}"],
+        # R14: when nothing is left, return the inputs in their original places.
+        [f"CASE WHEN {_q('r13_1')} = '' AND {_q('r13_2')} = '' THEN {_q('in1')} ELSE {_q('r13_1')} END "
+         f"AS {_q('out1')}",
+         f"CASE WHEN {_q('r13_1')} = '' AND {_q('r13_2')} = '' THEN {_q('in2')} ELSE {_q('r13_2')} END "
+         f"AS {_q('out2')}"],
+    ]
+    for stage in stages:
+        staged = staged.selectExpr("*", *stage)
     return staged
 
 
