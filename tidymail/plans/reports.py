@@ -170,8 +170,10 @@ def approx_distinct_lines_by_account(spark: SparkSession, tables_dir: str,
     sketch counts exactly while it holds few values and has a relative error
     near 1.6 % (lgConfigK 12) beyond that.
     """
-    df = _normalized(spark, tables_dir, "account_no").where(F.col("norm1") != "")
-    sketches = df.groupBy("account_no").agg(F.hll_sketch_agg("norm1", lg_config_k).alias("sk"))
+    df = _normalized(spark, tables_dir, "account_no")
+    # Empty lines are not counted, but their account still gets a row.
+    line = F.when(F.col("norm1") != "", F.col("norm1"))
+    sketches = df.groupBy("account_no").agg(F.hll_sketch_agg(line, lg_config_k).alias("sk"))
     return sketches.select("account_no",
                            F.hll_sketch_estimate("sk").cast("double").alias("distinct_lines"))
 

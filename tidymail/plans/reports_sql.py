@@ -133,7 +133,7 @@ FROM normalized WHERE regexp_matches(norm1, '[0-9]')
 GROUP BY norm1, norm2 HAVING count(DISTINCT account_no) >= 2"""
 
 EXACT_DISTINCT_LINES_SQL = NORMALIZED_STEPS + """
-SELECT account_no, count(DISTINCT norm1) AS exact FROM normalized WHERE norm1 <> ''
+SELECT account_no, count(DISTINCT CASE WHEN norm1 <> '' THEN norm1 END) AS exact FROM normalized
 GROUP BY account_no"""
 
 RULE_TOTALS_OVERALL_SQL = "SELECT rule, sum(rows) AS rows FROM (" + RULE_TOTALS_SQL + ") GROUP BY rule"
