@@ -111,7 +111,11 @@ def _position(names: Column, name: Column) -> Column:
 
 def validate_feed_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the batch job may run for each feed, and why not."""
-    h = feed_headers(spark, tables_dir)
+    return _checked(feed_headers(spark, tables_dir)).select("feed_id", "runnable", "reason")
+
+
+def _checked(h: DataFrame) -> DataFrame:
+    """Feed headers with the run checks: ``runnable`` and the failed check as ``reason``."""
     names = F.coalesce(F.col("names"), F.array().cast("array<string>"))
     missing = _position(names, F.col("line1_column")).isNull() | \
         _position(names, F.col("line2_column")).isNull()
@@ -123,7 +127,7 @@ def validate_feed_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     reason = (F.when(missing, F.lit("address column not in header"))
               .when(clash, F.lit("header already has a result column"))
               .when(overlap, F.lit("output path overlaps the input path")))
-    return h.select("feed_id", reason.isNull().alias("runnable"), reason.alias("reason"))
+    return h.select("*", reason.isNull().alias("runnable"), reason.alias("reason"))
 
 
 def bind_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,15 +206,21 @@ def quarantine_width_mismatches(spark: SparkSession, tables_dir: str, out: str)
 
 # Cleaning ----------------------------------------------------------------------
 
-def cleaned_rows(spark: SparkSession, tables_dir: str, has_header: bool | None = None) -> DataFrame:
+def cleaned_rows(spark: SparkSession, tables_dir: str, has_header: bool | None = None,
+                 runnable: list[int] | None = None) -> DataFrame:
     """Rows of runnable feeds with the bound address fields and the legacy results.
 
     Also keeps ``values`` (all input fields) and ``fell_back`` for writing and
-    load summaries.
+    load summaries.  ``runnable`` lists feeds already validated; without it the
+    checks run as part of the plan.
     """
-    valid = validate_feed_specs(spark, tables_dir).where("runnable").select("feed_id")
     specs = _specs(spark, tables_dir).select("feed_id", "line1_column", "line2_column")
-    rows = data_rows(spark, tables_dir).join(valid, "feed_id").join(specs, "feed_id")
+    rows = data_rows(spark, tables_dir).join(specs, "feed_id")
+    if runnable is None:
+        valid = validate_feed_specs(spark, tables_dir).where("runnable").select("feed_id")
+        rows = rows.join(valid, "feed_id")
+    else:
+        rows = rows.where(F.col("feed_id").isin(runnable))
     if has_header is not None:
         rows = rows.where(F.col("has_header") == F.lit(has_header))
     bound = rows.select(
@@ -245,8 +255,7 @@ def runnable_outputs(spark: SparkSession, tables_dir: str, output_root: str,
     Reads the small feed_specs control table to the driver (one row per feed).
     Address columns are spelled as the feed names them; result columns follow.
     """
-    h = feed_headers(spark, tables_dir).join(
-        validate_feed_specs(spark, tables_dir).where("runnable").select("feed_id"), "feed_id")
+    h = _checked(feed_headers(spark, tables_dir)).where("runnable")
     if has_header is not None:
         h = h.where(F.col("has_header") == F.lit(has_header))
     outputs = []
@@ -261,10 +270,11 @@ def runnable_outputs(spark: SparkSession, tables_dir: str, output_root: str,
     return outputs
 
 
-def stage_cleaned_rows(spark: SparkSession, tables_dir: str, has_header: bool | None = None) -> DataFrame:
+def stage_cleaned_rows(spark: SparkSession, tables_dir: str, has_header: bool | None = None,
+                       runnable: list[int] | None = None) -> DataFrame:
     """Write the cleaned rows of all runnable feeds once, partitioned by feed; read them back."""
     staging = new_work_dir(spark, "feed-staging")
-    rows = cleaned_rows(spark, tables_dir, has_header)
+    rows = cleaned_rows(spark, tables_dir, has_header, runnable)
     rows.write.partitionBy("feed_id").parquet(staging)
     return spark.read.schema(rows.schema).parquet(staging)
 
@@ -290,7 +300,7 @@ def run_feeds(spark: SparkSession, tables_dir: str, output_root: str,
     their output is never touched.
     """
     outputs = runnable_outputs(spark, tables_dir, output_root, has_header)
-    staged = stage_cleaned_rows(spark, tables_dir, has_header)
+    staged = stage_cleaned_rows(spark, tables_dir, has_header, [o.feed_id for o in outputs])
     # Feeds are independent: their write jobs are submitted concurrently and
     # share the cluster, instead of waiting for each other.
     with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
@@ -345,7 +355,7 @@ def rerun_replaces_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = new_work_dir(spark, "feeds-out")
     outputs = runnable_outputs(spark, tables_dir, root)
-    staged = stage_cleaned_rows(spark, tables_dir)
+    staged = stage_cleaned_rows(spark, tables_dir, runnable=[o.feed_id for o in outputs])
     for feed in outputs:
         delimited.write_data(_wide(staged, feed), feed.out, feed.data_sep)
     run_feeds(spark, tables_dir, root)
