@@ -121,3 +121,12 @@ def test_overlapping_output_rejected(spark, tmp_path):
 @pytest.mark.parametrize("count", [7, 9])
 def test_wrong_argument_count(count):
     assert main(["a"] * count) == 1
+
+
+def test_main_runs_with_eight_arguments(spark, tmp_path):
+    write(str(tmp_path / "in" / "a.csv"), INLINE)
+    out = str(tmp_path / "out")
+    assert main([str(tmp_path / "in"), "x", "line1", "line2", ",", ",", "true", out], spark) == 0
+    assert len(read_dir_lines(out + "/Data")) == 5
+    assert main([str(tmp_path / "in"), "x", "line1", "nope", ",", ",", "true", out], spark) == 2
+    assert main([str(tmp_path / "in"), "x", "line1", "line2", ",", ",", "maybe", out], spark) == 2

@@ -2,8 +2,8 @@
 
 Usage (eight positional arguments, in this order)::
 
-    spark-submit -m tidymail.plans.job DATA HEADER LINE1 LINE2 DATA_SEP HEADER_SEP HAS_HEADER OUT
-    python -m tidymail.plans.job       DATA HEADER LINE1 LINE2 DATA_SEP HEADER_SEP HAS_HEADER OUT
+    python -m tidymail.plans.job DATA HEADER LINE1 LINE2 DATA_SEP HEADER_SEP HAS_HEADER OUT
+    spark-submit --py-files tidymail.zip tidymail/plans/job.py DATA HEADER LINE1 LINE2 DATA_SEP HEADER_SEP HAS_HEADER OUT
 
 DATA is the input folder or file pattern; HEADER a separate one-line header
 file, read with HEADER_SEP (given but unused when HAS_HEADER is true); LINE1
