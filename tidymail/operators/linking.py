@@ -9,9 +9,10 @@ pointer jumping, entirely with joins and aggregations:
 3. every record jumps to the label of its label (which is in its component).
 
 A shared value never expands into all pairs of its records, so a value held by
-a third of all records costs one partial minimum per task.  The edges are
-hash-partitioned once by record and once by value and checkpointed, so the
-rounds shuffle only the small label tables.  Each round is checkpointed to cut
+a third of all records costs one partial minimum per task.  Values held by a
+single record are dropped first, so only records that share something take
+part in the rounds.  The edges are hash-partitioned once by record and once
+by value and checkpointed, so the rounds shuffle only the label tables.  Each round is checkpointed to cut
 the lineage, and the loop ends when no label changes.
 """
 
@@ -32,9 +33,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     spark = nodes.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = edges.select("node", "value").distinct()
+    # Only a value held by two or more nodes links anything; every other node
+    # is its own component and never enters the rounds.
+    shared = edges.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+    edges = edges.join(shared.select("value"), "value", "left_semi")
     by_node = edges.repartition(parts, "node").checkpoint()
     by_value = edges.repartition(parts, "value").checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).repartition(parts, "node").checkpoint()
+    linked = by_node.select("node").distinct()
+    labels = linked.select("node", F.col("node").alias("label")).repartition(parts, "node").checkpoint()
     for _ in range(max_rounds):
         value_min = (by_node.join(labels, "node")
                      .groupBy("value").agg(F.min("label").alias("vlabel")))
@@ -55,5 +61,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         settled = jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0
         labels = jumped.select("node", "label")
         if settled:
-            return labels.select("node", F.col("label").alias("component"))
+            return (nodes.select("node").join(labels, "node", "left")
+                    .select("node", F.coalesce("label", "node").alias("component")))
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
