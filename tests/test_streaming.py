@@ -1,16 +1,13 @@
 """Streaming jobs end with the same tables as their batch counterparts."""
 
-import os
 import tempfile
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from tests.compare import spark_rows
+from tidymail.operators.history import base_state, event_state, live_rows, merge_state
 from tidymail.plans import contacts, reports, versions
 from tidymail.streaming import changes as sc
 from tidymail.streaming import contacts as st
-from tidymail.streaming.sources import read_table_stream
 
 
 def test_stream_clean_matches_batch(spark, tables_01):
@@ -38,14 +35,6 @@ def test_stream_upsert_matches_batch(spark, tables_01):
         Counter(spark_rows(versions.upsert_cleaned_contacts(spark, tables_01)))
 
 
-def _split_table(spark, tables_dir, name, parts, folder):
-    df = spark.read.parquet(f"{tables_dir}/{name}.parquet")
-    pieces = df.randomSplit([1.0] * parts, seed=7)
-    for i, piece in enumerate(pieces):
-        piece.write.mode("overwrite").parquet(f"{folder}/{name}.parquet/part={i}")
-    return df
-
-
 def test_restart_neither_loses_nor_repeats(spark, tables_01):
     work = tempfile.mkdtemp(prefix="tidymail-restart-")
     staged = f"{work}/tables"
@@ -72,7 +61,6 @@ def test_upsert_replay_and_late_batches(spark, tables_01):
     work = tempfile.mkdtemp(prefix="tidymail-upsert-")
     changes = spark.read.parquet(f"{tables_01}/contact_changes.parquet")
     target = sc.MergedTable(spark, f"{work}/target")
-    from tidymail.operators.history import base_state, event_state, live_rows, merge_state
     target.write_snapshot(base_state(spark.read.parquet(f"{tables_01}/mail_contacts.parquet")), 0)
     # Batches in reverse arrival order, one replayed twice, with compaction in between.
     parts = changes.randomSplit([1.0] * 4, seed=11)
@@ -84,3 +72,20 @@ def test_upsert_replay_and_late_batches(spark, tables_01):
             target.write_snapshot(target.state(before=2), 2)
     got = versions.with_clean_lines(live_rows(target.state()))
     assert Counter(spark_rows(got)) == Counter(spark_rows(versions.upsert_cleaned_contacts(spark, tables_01)))
+
+
+def test_dedupe_restart_with_resent_copies(spark, tables_01):
+    work = tempfile.mkdtemp(prefix="tidymail-dedupe-")
+    changes = spark.read.parquet(f"{tables_01}/contact_changes.parquet")
+    first = changes.orderBy("received_at").limit(1000)
+    first.write.parquet(f"{work}/in/a")
+    source = spark.readStream.schema(changes.schema).option("recursiveFileLookup", "true").parquet(f"{work}/in")
+    out, ck = f"{work}/out", f"{work}/ck"
+    sc.start_dedupe_stream(source, out, ck).awaitTermination()
+    # The same events are sent again, with the rest of the table, after a restart.
+    changes.write.parquet(f"{work}/in/b")
+    sc.start_dedupe_stream(source, out, ck).awaitTermination()
+    got = spark_rows(spark.read.parquet(out).select(*versions.CHANGE_COLUMNS))
+    assert len(got) == len({r[0] for r in got})
+    want = spark_rows(versions.distinct_changes(spark, tables_01).select(*versions.CHANGE_COLUMNS))
+    assert Counter(got) == Counter(want)

@@ -12,8 +12,9 @@ A shared value never expands into all pairs of its records, so a value held by
 a third of all records costs one partial minimum per task.  Values held by a
 single record are dropped first, so only records that share something take
 part in the rounds.  The edges are hash-partitioned once by record and once
-by value and checkpointed, so the rounds shuffle only the label tables.  Each round is checkpointed to cut
-the lineage, and the loop ends when no label changes.
+by value and checkpointed, so the rounds shuffle only the label tables.  Each
+round is checkpointed to cut the lineage, and the loop ends when no label
+changes.
 """
 
 from __future__ import annotations
