@@ -183,8 +183,13 @@ def read_sidecar_header(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_row_width_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Data lines whose field count differs from their feed's header width."""
-    return _width_mismatches(spark, tables_dir).drop("raw_line")
+    """Data lines whose field count differs from their feed's header width.
+
+    The flagged lines, with their raw text, are written to a quarantine table
+    in a fresh working folder; the result is read back from it.
+    """
+    quarantine = new_work_dir(spark, "width-quarantine")
+    return quarantine_width_mismatches(spark, tables_dir, quarantine).drop("raw_line")
 
 
 def _width_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
