@@ -1,12 +1,13 @@
 """Version, change-event and linking jobs against plain SQL or brute force."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same, duckdb_rows
-from tidymail.operators.history import overtaking_counts
+from tests.compare import assert_same, duckdb_rows, spark_rows
+from tidymail.operators.history import base_state, event_state, live_rows, merge_state, overtaking_counts
 from tidymail.operators.linking import connected_components
 from tidymail.plans import versions as v
 from tidymail.plans import versions_sql as s
@@ -94,3 +95,11 @@ def test_link_contacts_against_union_find(spark, tables_01):
     got = {r.contact_id: (r.group_id, r.group_size)
            for r in v.link_contacts_by_shared_lines(spark, tables_01).collect()}
     assert got == want
+
+
+def test_merging_events_again_changes_nothing(spark, tables_01):
+    base = base_state(spark.read.parquet(f"{tables_01}/mail_contacts.parquet"))
+    events = event_state(v.distinct_changes(spark, tables_01))
+    once = merge_state(base, events)
+    twice = merge_state(once, events)
+    assert Counter(spark_rows(live_rows(twice))) == Counter(spark_rows(live_rows(once)))
