@@ -1,6 +1,5 @@
 """The corrected cleaning mode on made-up lines, and its invariants on real tables."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from tidymail.operators.corrected import corrected_clean

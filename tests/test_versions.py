@@ -4,7 +4,6 @@ import datetime as dt
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duckdb_rows, spark_rows
 from tidymail.operators.history import base_state, event_state, live_rows, merge_state, overtaking_counts
