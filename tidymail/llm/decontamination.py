@@ -3,7 +3,9 @@
 The distinct windows of the benchmark's words go to every task as a hash set.
 Each document is scanned once: a window of its words whose hash is in the set
 is a possible hit, and only possible hits leave the scan, with their words, to
-be verified by an exact join with the benchmark's windows.
+be verified by an exact join with the benchmark's windows.  The hash of a
+window's first, middle and last word is looked up first, which rules out
+nearly all windows at a fraction of the cost.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z in lower
 case.  An item shorter than a window is one window of its own length.
@@ -11,6 +13,8 @@ case.  An item shorter than a window is one window of its own length.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,19 +35,29 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def _over(window: int, function: str, *before: str) -> str:
-    """SQL for ``function`` of the words from ``i``.  Reading single words costs the same in a text of any length."""
-    return f"{function}({', '.join([*before, *(f'get(words, i + {k})' for k in range(window))])})"
+def _over(places: Iterable[int], function: str, *before: str) -> str:
+    """SQL for ``function`` of the words at ``places`` after ``i``.  Reading single words costs the same in any text."""
+    return f"{function}({', '.join([*before, *(f'get(words, i + {k})' for k in places)])})"
+
+
+def _full_hash(length: int) -> str:
+    return _over(range(length), "xxhash64")
+
+
+def _quick_hash(length: int) -> str:
+    return _over(sorted({0, length // 2, length - 1}), "xxhash64")
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Distinct windows of the items: ``gram`` (words joined by blanks), ``length``, ``hash`` and ``item_id``."""
+    """Distinct windows of the items: ``item_id``, ``length``, ``gram`` (words joined by blanks) and both hashes."""
     items = benchmark.select("item_id", words(F.col("text")).alias("words")).where("size(words) > 0")
     cut = items.withColumn("length", F.least(F.size("words"), F.lit(window))).select(
         "item_id", "words", "length", F.explode(F.expr("sequence(0, size(words) - length)")).alias("i"))
     cut = cut.withColumn("part", F.expr("slice(words, i + 1, length)"))
-    by_length = F.coalesce(*[F.when(F.col("length") == n, F.expr(_over(n, "xxhash64"))) for n in range(1, window + 1)])
-    return cut.select("item_id", "length", F.array_join("part", " ").alias("gram"), by_length.alias("hash")).distinct()
+    full, quick = (F.coalesce(*[F.when(F.col("length") == n, F.expr(of(n))) for n in range(1, window + 1)])
+                   for of in (_full_hash, _quick_hash))
+    return cut.select("item_id", "length", F.array_join("part", " ").alias("gram"),
+                      full.alias("hash"), quick.alias("quick_hash")).distinct()
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, set_limit: int = SET_LIMIT) -> DataFrame:
@@ -57,13 +71,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
     """
     windows = stored(benchmark_windows(benchmark, window), "benchmark-windows")
     lengths = sorted(row[0] for row in windows.select("length").distinct().collect())
-    known = [row[0] for row in windows.select("hash").distinct().limit(set_limit + 1).collect()]
-    hashes = ", ".join(f"{h}L" for h in known)
+    known = windows.select("hash", "quick_hash").distinct().limit(set_limit + 1).collect()
+    full, quick = (", ".join(f"{h}L" for h in sorted({row[k] for row in known})) for k in (0, 1))
     hits = []
     for n in lengths:
-        member = f"{_over(n, 'xxhash64')} in ({hashes})" if len(known) <= set_limit else "true"
+        member = f"{_quick_hash(n)} in ({quick}) and {_full_hash(n)} in ({full})" if len(known) <= set_limit else "true"
         starts = f"filter(if(n_words >= {n}, sequence(0, n_words - {n}), array()), i -> {member})"
-        gram = _over(n, "concat_ws", "' '")
+        gram = _over(range(n), "concat_ws", "' '")
         hits.append(f"transform({starts}, i -> struct(i as start, {n} as length, {gram} as gram))")
     scanned = (docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), words(F.col("text")).alias("words"))
                .withColumn("n_words", F.size("words")))
