@@ -40,7 +40,7 @@ def test_random_strings_encode_as_in_the_library(library):
     bpe = ByteBpe(open(BPE_FILE, encoding="utf-8").read())
     rnd = random.Random(1)
     for _ in range(400):
-        text = "".join(rnd.choice("aaabcethin o  \n'sd1.,é漢") for _ in range(rnd.randrange(200)))
+        text = "".join(rnd.choice("aaabcethin o  \n'sd1.,é\x85\xa0\x1c²½ª×" + "漢" * (rnd.random() < 0.3)) for _ in range(rnd.randrange(200)))
         assert _ids(bpe.encode(text)) == library.encode(text, add_special_tokens=False).ids
 
 

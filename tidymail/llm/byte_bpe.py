@@ -12,6 +12,8 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +26,13 @@ from tidymail.llm.tables import load
 
 #: How texts are cut into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The same for texts of Latin-1 characters only, with the classes written out, which is much faster.
+_LETTERS, _NUMBERS = r"a-zA-Z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", r"0-9\xb2\xb3\xb9\xbc-\xbe"
+_SPACES = r"\t-\r \x85\xa0"
+LATIN_WORDS = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[^{_SPACES}{_LETTERS}{_NUMBERS}]+"
+               rf"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
 #: Words that a task remembers at most; then it starts over.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 #: Texts encoded at a time, so that results leave in small batches.
 BATCH = 256
 
@@ -41,6 +48,14 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(rest)}
 
 
+def _is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class ByteBpe:
     """A byte-level BPE tokenizer read from the text of its JSON file."""
 
@@ -62,13 +77,13 @@ class ByteBpe:
         self._start()
 
     def _start(self) -> None:
-        self.words = regex.compile(WORDS)
+        self.words, self.latin_words = regex.compile(WORDS), re.compile(LATIN_WORDS)
         longest_first = sorted(self.added, key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.added else None
         self.known = _Words(self)
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("words", "special", "known")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("words", "latin_words", "special", "known")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
@@ -102,12 +117,13 @@ class ByteBpe:
         Strings of added tokens inside a text become those tokens.
         """
         parts = self.special.split(text) if self.special else [text]
+        words = self.latin_words if _is_latin(text) else self.words
         out = []
         for i, part in enumerate(parts):
             if i % 2:
                 out.append(self.added[part].to_bytes(4, "little"))
             else:
-                out.extend(map(self.known.__getitem__, self.words.findall(part)))
+                out.extend(map(self.known.__getitem__, words.findall(part)))
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:
@@ -125,7 +141,8 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = np.array(self.bpe.merge(word.encode()), "<u4").tobytes()
+        ids = self.bpe.merge(word.encode())
+        ids = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) <= 64:
             self[word] = ids
         return ids
