@@ -1,20 +1,16 @@
 """Connected components of records that share a value, such as a mailing line.
 
-The graph is bipartite: records on one side, shared values on the other, one
-edge per (record, value).  Components are found by min-label propagation with
-pointer jumping, entirely with joins and aggregations:
-
-1. every value takes the smallest label of its records;
-2. every record takes the smallest label of its values;
-3. every record jumps to the label of its label (which is in its component).
-
-A shared value never expands into all pairs of its records, so a value held by
-a third of all records costs one partial minimum per task.  Values held by a
-single record are dropped first, so only records that share something take
-part in the rounds.  The edges are hash-partitioned once by record and once
-by value and checkpointed, so the rounds shuffle only the label tables.  Each
-round is checkpointed to cut the lineage, and the loop ends when no label
-changes.
+Components are found by alternating two steps until nothing changes.  In the
+first, every node links its larger neighbours to its smallest neighbour; in
+the second, every node links its smaller neighbours to the smallest of them.
+What remains is a star around the smallest node of every component, after a
+number of rounds that grows with the logarithm of the graph.
+
+A shared value never expands into all pairs of its records: each is linked to
+the smallest record with that value.  Smallest neighbours are combined within
+each task before the shuffle, and are written before they are joined back, so
+that adaptive execution can split the rows of a node or value that a third of
+all records share.
 """
 
 from __future__ import annotations
@@ -23,45 +19,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Label every node with the smallest node id of its component.
+def _smallest(pairs: DataFrame, key: str, other: str) -> DataFrame:
+    return pairs.groupBy(key).agg(F.min(other).alias("least")).checkpoint()
 
-    ``nodes`` has one column ``node`` (distinct ids, orderable); ``edges`` has
-    ``node`` and ``value``.  Returns (node, component) for every node.  Rounds
-    stop when labels are stable; ``max_rounds`` only guards against a broken
-    input and raises when reached, so a result is never partial.
+
+def star_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """Components of a graph given by its links ``a``, ``b`` (orderable, not null).
+
+    Returns (node, component) for every linked node; ``component`` is the
+    smallest node reachable.  A node linked only with itself is left out.
+    ``max_rounds`` guards against a broken input and raises when reached, so a
+    result is never partial.
     """
-    spark = nodes.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = edges.select("node", "value").distinct()
-    # Only a value held by two or more nodes links anything; every other node
-    # is its own component and never enters the rounds.
-    shared = edges.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
-    edges = edges.join(shared.select("value"), "value", "left_semi")
-    by_node = edges.repartition(parts, "node").checkpoint()
-    by_value = edges.repartition(parts, "value").checkpoint()
-    linked = by_node.select("node").distinct()
-    labels = linked.select("node", F.col("node").alias("label")).repartition(parts, "node").checkpoint()
+    def upward(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
+
+    links, state = upward(links).checkpoint(), None
     for _ in range(max_rounds):
-        value_min = (by_node.join(labels, "node")
-                     .groupBy("value").agg(F.min("label").alias("vlabel")))
-        via_values = (by_value.join(value_min, "value")
-                      .groupBy("node").agg(F.min("vlabel").alias("vlabel")))
-        stepped = labels.join(via_values, "node", "left").select(
-            "node", F.col("label").alias("old"),
-            F.least("label", F.coalesce("vlabel", "label")).alias("label"))
-        # Pointer jumping: a node's label is a node of the same component.
-        jumped = (stepped.alias("a")
-                  .join(stepped.select("node", "label").alias("b"),
-                        F.col("a.label") == F.col("b.node"), "left")
-                  .select(F.col("a.node").alias("node"), F.col("a.old").alias("old"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                          .alias("label"))
-                  .repartition(parts, "node")
-                  .checkpoint())
-        settled = jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0
-        labels = jumped.select("node", "label")
-        if settled:
-            return (nodes.select("node").join(labels, "node", "left")
-                    .select("node", F.coalesce("label", "node").alias("component")))
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = _smallest(both, "a", "b")
+        links = upward(both.where("b > a").join(least, "a").select(
+            F.col("b").alias("a"), F.least("a", "least").alias("b"))).checkpoint()
+        least = _smallest(links, "a", "b")
+        moved = links.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        links = upward(moved.unionByName(least.select("a", F.col("least").alias("b")))).checkpoint()
+        before, state = state, links.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
+        if state == before:
+            roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node id of its component.
+
+    ``nodes`` has one column ``node`` (distinct ids, orderable); ``edges`` has
+    ``node`` and ``value``, and nodes with a common value are linked.  Returns
+    (node, component) for every node.
+    """
+    least = _smallest(edges, "value", "node")
+    found = star_components(edges.join(least, "value").select(F.col("node").alias("a"), F.col("least").alias("b")))
+    return nodes.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
