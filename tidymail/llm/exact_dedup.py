@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tidymail.llm.tables import load, stored, text_hash, without
+from tidymail.llm.tables import keep_one, load, stored, text_hash
 
 #: Bytes of a chunk that is hashed as one row.  A byte times a power is below
 #: 2**39, so sums over a chunk stay exact in float64 (below 2**53).
@@ -160,14 +160,4 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct text, all columns as they were."""
-    marked = stored(mark_copies(docs), "marked-copies")
-    keeper = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    left = without(docs, marked.where(~keeper))
-    repeated = marked.where(keeper & ~F.col("kept")).select("doc_id", "text_hash").distinct()
-    if repeated.isEmpty():
-        return left
-    # The same row occurs more than once: keep one of each.
-    single = left.withColumn("_text_hash", text_hash(F.col("text")))
-    again = single.join(repeated.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")),
-                        F.expr("doc_id <=> _id and _text_hash = _hash"), "left_semi")
-    return without(left, repeated).unionByName(again.dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash"))
+    return keep_one(docs, mark_copies(docs))

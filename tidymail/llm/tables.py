@@ -43,3 +43,21 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     gone = unwanted.select(F.col("doc_id").alias("_gone_id"), F.col("text_hash").alias("_gone_hash"))
     return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_gone_id"])
                      & (text_hash(docs["text"]) == gone["_gone_hash"]), "left_anti")
+
+
+def keep_one(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stay for their group, all columns as they were.
+
+    ``marked`` has ``doc_id``, ``text_hash`` and ``keep_id``, the doc_id that
+    stays, for every row.  A row that occurs more than once stays once.
+    """
+    marked = stored(marked.groupBy("doc_id", "text_hash", "keep_id").agg(F.count("*").alias("rows")), "marked-rows")
+    keeper = F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    repeated = marked.where(keeper & (F.col("rows") > 1)).select("doc_id", "text_hash")
+    left = without(docs, marked.where(~keeper))
+    if repeated.isEmpty():
+        return left
+    key = text_hash(F.col("text"))
+    single = left.withColumn("_hash", key).join(repeated.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_same")),
+                                                F.expr("doc_id <=> _id and _hash = _same"), "left_semi")
+    return without(left, repeated).unionByName(single.dropDuplicates(["doc_id", "_hash"]).drop("_hash"))
