@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tests.llm.rows import documents
@@ -68,7 +69,7 @@ def test_given_tables_match_all_pairs(spark, data_dir):
 def test_search_finds_what_a_scan_finds():
     rnd = random.Random(4)
     base = rnd.sample(range(10_000), 60)
-    sets = [sorted({*rnd.sample(base, 60 - (k := rnd.randrange(12))), *rnd.sample(range(10_000), k)}) for _ in range(80)]
+    sets = [np.array(sorted({*rnd.sample(base, 60 - (k := rnd.randrange(12))), *rnd.sample(range(10_000), k)})) for _ in range(80)]
     index = nd.Index(sets, 80)
     for own in sets:
         want = [i for i, s in enumerate(sets) if 100 * len({*own} & {*s}) >= 80 * len({*own} | {*s})]

@@ -26,7 +26,6 @@ from __future__ import annotations
 import heapq
 import math
 from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,7 +38,7 @@ from tidymail.llm.tables import keep_one, load, stored, text_hash
 from tidymail.operators.linking import star_components
 
 #: Shingles, counted for each text, that one task searches together.
-BLOCK = 500_000
+BLOCK = 1_000_000
 #: Ratio between the largest and the smallest set of a size class.
 CLASS = 1.5
 #: How much cheaper merging an entry is than looking one up.
@@ -170,27 +169,32 @@ def _candidate_links(sketch: DataFrame) -> DataFrame:
 
 
 class Index:
-    """Inverted lists of the texts of a block: for each shingle, the places of the texts that have it."""
+    """Inverted lists of the texts of a block: for each shingle, the places of the texts that have it, in order."""
 
-    def __init__(self, sets: list[list[int]], percent: int):
+    def __init__(self, sets: list[np.ndarray], percent: int):
         self.sizes, self.percent = [len(s) for s in sets], percent
-        self.lists = defaultdict(list)
-        for place, own in enumerate(sets):
-            for shingle in own:
-                self.lists[shingle].append(place)
+        shingle = np.concatenate(sets)
+        order = np.argsort(shingle, kind="stable")
+        self.shingles, first = np.unique(shingle[order], return_index=True)
+        self.bounds = np.append(first, len(shingle))
+        self.places = memoryview(np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes)[order])
 
-    def similar(self, own: list[int]) -> list[int]:
+    def similar(self, own: np.ndarray) -> list[int]:
         """Places of all texts similar to the set ``own``."""
         size, percent = len(own), self.percent
         least = -(-percent * size // 100)  # any similar set shares so many
-        lists = sorted((found for s in own if (found := self.lists.get(s))), key=len)
-        if len(lists) < least:
+        at = np.minimum(np.searchsorted(self.shingles, own), len(self.shingles) - 1)
+        at = at[self.shingles[at] == own]
+        if len(at) < least:
             return []
-        aside = min(least - 1, int(least / (MERGE_COST * math.log2(len(lists[-1]) + 1) + 1)))
+        at = at[np.argsort(self.bounds[at + 1] - self.bounds[at], kind="stable")]
+        lists = list(zip(self.bounds[at].tolist(), self.bounds[at + 1].tolist(), strict=True))
+        longest = lists[-1][1] - lists[-1][0]
+        aside = min(least - 1, int(least / (MERGE_COST * math.log2(longest + 1) + 1)))
         short, long = lists[:len(lists) - aside], lists[len(lists) - aside:]
         out, place, count = [], -1, 0
-        for at in [*heapq.merge(*short), -1]:
-            if at == place:
+        for found in [*heapq.merge(*(self.places[a:b].tolist() for a, b in short)), -1]:
+            if found == place:
                 count += 1
                 continue
             if place >= 0 and count >= least - aside:
@@ -198,22 +202,21 @@ class Index:
                 needed = -(-percent * (size + self.sizes[place]) // (100 + percent))
                 if self._reaches(place, needed - count, long):
                     out.append(place)
-            place, count = at, 1
+            place, count = found, 1
         return out
 
-    @staticmethod
-    def _reaches(place: int, needed: int, lists: list[list[int]]) -> bool:
+    def _reaches(self, place: int, needed: int, lists: list[tuple[int, int]]) -> bool:
         """Whether the text at ``place`` is in ``needed`` of the lists."""
         for left in range(len(lists), 0, -1):
             if needed <= 0 or needed > left:
                 break
-            own = lists[left - 1]
-            at = bisect_left(own, place)
-            needed -= at < len(own) and own[at] == place
+            start, end = lists[left - 1]
+            at = bisect_left(self.places, place, start, end)
+            needed -= at < end and self.places[at] == place
         return needed <= 0
 
 
-def search_block(nodes: list[int], sets: list[list[int]], visits: list[bool], percent: int) -> tuple[list[tuple[int, int]], list[int]]:
+def search_block(nodes: list[int], sets: list[np.ndarray], visits: list[bool], percent: int) -> tuple[list[tuple[int, int]], list[int]]:
     """Links between similar texts of a block, and the texts that were looked up.
 
     Visiting texts are looked up among the others.  Without visitors, texts
@@ -221,8 +224,10 @@ def search_block(nodes: list[int], sets: list[list[int]], visits: list[bool], pe
     then only join what is joined already.
     """
     members = [i for i, v in enumerate(visits) if not v]
-    index = Index([sets[i] for i in members], percent)
     links, asked = [], []
+    if not members:
+        return links, asked
+    index = Index([sets[i] for i in members], percent)
     if len(members) < len(nodes):
         for i, visiting in enumerate(visits):
             if visiting:
@@ -261,7 +266,9 @@ def _search(blocks: DataFrame, percent: int) -> DataFrame:
     """Search every block (``part``, ``block``); returns links ``a``, ``b``, and looked-up texts as links with themselves."""
     def run(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_pylist()
-        links, asked = search_block(nodes, table.column("shingles").to_pylist(), table.column("visits").to_pylist(), percent)
+        lists = table.column("shingles").combine_chunks()
+        sets = np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
+        links, asked = search_block(nodes, sets, table.column("visits").to_pylist(), percent)
         part = table.column("part")[0].as_py()
         pairs = [*links, *((n, n) for n in asked)]
         return pa.table({"part": pa.array([part] * len(pairs), pa.int64()), "a": pa.array([p[0] for p in pairs], pa.int64()),
@@ -272,7 +279,7 @@ def _search(blocks: DataFrame, percent: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``part``, ``node``, ``weight`` and ``shingles`` of the wanted documents, once for each node."""
+    """``part``, ``block``, ``node`` and ``shingles`` of the wanted documents, once for each node."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = _WordHashes(), set()
         for batch in batches:
@@ -282,18 +289,19 @@ def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                 part = batch.slice(at, 256)
                 sets = [shingles(t, size, hashes).view(np.int64) for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(sets, pa.list_(pa.int64()))],
-                                                 names=["part", "node", "weight", "shingles"])
+                                                 names=["part", "block", "node", "shingles"])
 
+    # The wanted rows grow with the documents, so they are never broadcast.
     texts = docs.select("doc_id", "text", text_hash(F.col("text")).alias("text_hash")).alias("d").join(
-        wanted.alias("w"), F.expr("d.doc_id <=> w.doc_id and d.text_hash = w.text_hash"))
-    return texts.select("text", "part", "node", "weight").mapInArrow(run, "part long, node long, weight long, shingles array<long>")
+        wanted.alias("w").hint("merge"), F.expr("d.doc_id <=> w.doc_id and d.text_hash = w.text_hash"))
+    return texts.select("text", "part", "block", "node").mapInArrow(run, "part long, block int, node long, shingles array<long>")
 
 
-def _dealt(sets: DataFrame, block: int) -> DataFrame:
+def _dealt(texts: DataFrame, block: int) -> DataFrame:
     """Deal every group's texts into ``blocks`` blocks that one task can hold."""
-    sizes = sets.groupBy("part").agg(F.ceil(F.sum("weight") / block).cast("int").alias("blocks"))
-    return sets.drop("blocks", "block", "visits").join(sizes, "part").withColumns(
-        {"block": F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), "visits": F.lit(False)})
+    sizes = texts.groupBy("part").agg(F.ceil(F.sum("weight") / block).cast("int").alias("blocks"))
+    return texts.drop("blocks", "block").join(sizes, "part").withColumn(
+        "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
 
 
 def _similar_links(docs: DataFrame, sketch: DataFrame, size: int, percent: int, block: int) -> DataFrame:
@@ -301,21 +309,30 @@ def _similar_links(docs: DataFrame, sketch: DataFrame, size: int, percent: int,
     groups = stored(star_components(_candidate_links(sketch)), "candidate-groups")
     one = sketch.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("one"), F.max("n_shingles").alias("weight"))
     wanted = groups.join(one, "node").select(F.col("component").alias("part"), "node", "weight", "one.doc_id", "one.text_hash")
+    wanted = stored(_dealt(wanted, block), "candidates")
     sets = stored(_sets(docs, wanted, size), "candidate-shingles")
-    sets = _dealt(sets, block)
-    found = stored(_search(sets, percent), "similar-texts")
-    large = sets.where("blocks > 1")
+    found = stored(_search(sets.withColumn("visits", F.lit(False)), percent), "similar-texts")
+    large = wanted.where("blocks > 1").select("part", "node", "weight", "blocks", "block")
     if large.isEmpty():
         return found.select("a", "b")
+
+    def search(placed: DataFrame) -> DataFrame:
+        return _search(placed.select("part", "block", "node", "visits").join(sets.select("node", "shingles"), "node"), percent)
+
     centres = large.join(found.where("a = b").select(F.col("a").alias("node")), "node")
-    joined = stored(found.unionByName(_search(_dealt(centres, block), percent)), "similar-texts")
+    joined = stored(found.unionByName(search(_dealt(centres, block).withColumn("visits", F.lit(False)))), "similar-texts")
     label = stored(star_components(joined.select("a", "b")), "similar-components")
-    placed = large.select("part", "node", "blocks").join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    main = placed.groupBy("part", "component").count().groupBy("part").agg(F.max_by("component", "count").alias("component"))
-    rest = placed.join(main, ["part", "component"], "left_anti").select("node", F.explode(F.expr("sequence(0, blocks - 1)")).alias("to"))
-    visitors = large.join(rest, "node").withColumns({"block": F.col("to"), "visits": F.lit(True)}).drop("to")
-    visited = large.join(visitors.select("part").distinct(), "part", "left_semi")
-    return joined.unionByName(_search(visited.unionByName(visitors), percent)).select("a", "b")
+    labelled = stored(large.join(label, "node", "left").withColumn("component", F.coalesce("component", "node")), "labelled-candidates")
+    main = labelled.groupBy("part", "component").count().groupBy("part").agg(F.max_by("component", "count").alias("component"))
+    rest = labelled.join(main, ["part", "component"], "left_anti")
+    # Visitors too come in turns that one task can hold.
+    turns = rest.groupBy("part").agg(F.ceil(F.sum("weight") / block).cast("int").alias("turns"))
+    turn = F.pmod(F.xxhash64(F.lit("turn"), "node"), F.col("turns")).cast("int")
+    members = large.join(turns, "part").withColumns({"visits": F.lit(False), "turn": F.explode(F.expr("sequence(0, turns - 1)"))})
+    visitors = rest.drop("component").join(turns, "part").withColumns({"visits": F.lit(True), "turn": turn}).withColumn(
+        "block", F.explode(F.expr("sequence(0, blocks - 1)")))
+    visited = members.unionByName(visitors).withColumn("block", F.expr("turn * blocks + block"))
+    return joined.unionByName(search(visited)).select("a", "b")
 
 
 def link_similar(docs: DataFrame, size: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
