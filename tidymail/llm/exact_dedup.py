@@ -103,7 +103,7 @@ def polynomial_fingerprint(texts: pa.Array) -> pa.Array:
 
 def _colliding(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The (n_bytes, print) pairs that more than one text has."""
-    suspects = docs.join(groups.select("n_bytes", "print"), ["n_bytes", "print"], "left_semi")
+    suspects = docs.join(groups.select("n_bytes", "print").hint("merge"), ["n_bytes", "print"], "left_semi")
     pieces = suspects.select("n_bytes", "print", F.expr(
         f"posexplode(transform(sequence(0, greatest(n_bytes - 1, 0) div {PIECE}),"
         f" i -> substring(cast(text as binary), cast(i * {PIECE} + 1 as int), {PIECE})))").alias("piece_no", "piece"))

@@ -216,7 +216,8 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     without a character are rejected.  Without any trusted document the bound
     is null and all others are kept.
     """
-    trusted = trusted.select("doc_id").distinct()
+    # Labels grow with the documents, so they are never broadcast.
+    trusted = trusted.select("doc_id").distinct().hint("merge")
     scored = stored(perplexity(docs, train(docs.join(trusted, "doc_id", "left_semi"))), "perplexities")
     usual = stored(scored.where("n_chars > 1").join(trusted, "doc_id", "left_semi"), "trusted-perplexities")
     overall = highest_usual(usual, []).first().highest

@@ -38,9 +38,10 @@ def text_hash(text: Column) -> Column:
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` and text hash are not in ``unwanted``.
 
-    ``unwanted`` has the columns ``doc_id`` and ``text_hash``.
+    ``unwanted`` has the columns ``doc_id`` and ``text_hash``.  It grows with
+    the documents, so it is never broadcast.
     """
-    gone = unwanted.select(F.col("doc_id").alias("_gone_id"), F.col("text_hash").alias("_gone_hash"))
+    gone = unwanted.select(F.col("doc_id").alias("_gone_id"), F.col("text_hash").alias("_gone_hash")).hint("merge")
     return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_gone_id"])
                      & (text_hash(docs["text"]) == gone["_gone_hash"]), "left_anti")
 
