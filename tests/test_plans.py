@@ -54,3 +54,7 @@ def test_latest_by_hot_key(spark):
     df = spark.createDataFrame(rows, "k long, ts long, v string")
     got = {r.k: r.v for r in latest_by(df, ["k"], F.col("ts")).collect()}
     assert got[1] == "v4999" and got[2] == "only" and len(got) == 99
+
+
+def test_cleaning_needs_no_shuffle(spark, tables_001):
+    assert "Exchange" not in _plan(contacts.clean_addresses(spark, tables_001))

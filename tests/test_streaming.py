@@ -3,6 +3,9 @@
 import tempfile
 from collections import Counter
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tests.compare import spark_rows
 from tidymail.operators.history import base_state, event_state, live_rows, merge_state
 from tidymail.plans import contacts, reports, versions
@@ -74,6 +77,35 @@ def test_upsert_replay_and_late_batches(spark, tables_01):
     assert Counter(spark_rows(got)) == Counter(spark_rows(versions.upsert_cleaned_contacts(spark, tables_01)))
 
 
+def test_replay_after_a_committed_snapshot(spark, tables_01, monkeypatch):
+    work = tempfile.mkdtemp(prefix="tidymail-upsert-")
+    changes = spark.read.parquet(f"{tables_01}/contact_changes.parquet")
+    target = sc.MergedTable(spark, f"{work}/target")
+    target.write_snapshot(base_state(spark.read.parquet(f"{tables_01}/mail_contacts.parquet")), 0)
+    changes.write.parquet(f"{work}/in")
+    source = spark.readStream.schema(changes.schema).parquet(f"{work}/in")
+    committed = target.write_snapshot
+
+    def stop_after_commit(state, number):
+        committed(state, number)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(target, "write_snapshot", stop_after_commit)
+    with pytest.raises(StreamingQueryException):
+        sc.start_upsert_stream(spark, source, target, f"{work}/ck", compact_every=1).awaitTermination()
+    monkeypatch.undo()
+    sc.start_upsert_stream(spark, source, target, f"{work}/ck", compact_every=1).awaitTermination()
+    got = versions.with_clean_lines(live_rows(target.state()))
+    assert Counter(spark_rows(got)) == Counter(spark_rows(versions.upsert_cleaned_contacts(spark, tables_01)))
+
+
+def test_unreadable_commits_are_an_error(spark, tmp_path):
+    target = sc.MergedTable(spark, "nosuchstore://somewhere")
+    with pytest.raises(Exception, match="nosuchstore"):
+        target.snapshots()
+    assert sc.MergedTable(spark, str(tmp_path)).snapshots() == []
+
+
 def test_dedupe_restart_with_resent_copies(spark, tables_01):
     work = tempfile.mkdtemp(prefix="tidymail-dedupe-")
     changes = spark.read.parquet(f"{tables_01}/contact_changes.parquet")

@@ -12,7 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A quoted field: quotes around any text where a backslash escapes the next character.
-QUOTED_FIELD = r'"(?:[^"\\]|\\.)*"'
+# Possessive runs keep the matcher from going one call deeper for every character.
+QUOTED_FIELD = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def field_pattern(sep: Column) -> Column:

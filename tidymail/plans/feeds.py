@@ -39,37 +39,26 @@ from tidymail.sources.tables import read_table
 RESULT_NAMES = [c.lower() for c in LEGACY_COLUMNS]
 # Feed outputs written at the same time.
 WRITE_THREADS = 8
-# Largest per-file or per-feed table joined by broadcast.
-BROADCAST_MAX_ROWS = 200_000
 
 
 def _specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     # One row per feed: a small control table, read as it is.
-    return read_table(spark, tables_dir, "feed_specs", spread=False)
+    return read_table(spark, tables_dir, "feed_specs")
 
 
-def _lines(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
-    lines = read_table(spark, tables_dir, "feed_lines", spread=spread)
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = read_table(spark, tables_dir, "feed_lines")
     specs = _specs(spark, tables_dir).select("feed_id", "data_sep", "has_header")
     return lines.join(specs, "feed_id")
 
 
 def _first_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first line of every file; the filter on line_no reaches the Parquet scan."""
-    lines = read_table(spark, tables_dir, "feed_lines", spread=False).where(F.col("line_no") == 1)
+    lines = read_table(spark, tables_dir, "feed_lines").where(F.col("line_no") == 1)
     specs = _specs(spark, tables_dir).select("feed_id", "data_sep", "has_header")
     return lines.join(specs, "feed_id")
 
 
-def _small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    Header and spec tables hold one row per file or feed; counting them is a
-    cheap job, and beyond the bound the join stays a shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def _parse(line: Column, sep: Column) -> Column:
     return decode_fields(split_fields(line, sep))
 
@@ -158,7 +147,7 @@ def data_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = _lines(spark, tables_dir).where(
         ~is_blank(F.col("raw_line")) & ~(F.col("has_header") & (F.col("line_no") == 1)))
-    rows = lines.join(_small(file_headers(spark, tables_dir)), ["feed_id", "file_name"])
+    rows = lines.join(file_headers(spark, tables_dir), ["feed_id", "file_name"])
     parsed = rows.select("feed_id", "file_name", "line_no", "has_header", "names",
                          _parse(F.col("raw_line"), F.col("data_sep")).alias("fields"))
     return parsed.select("feed_id", "file_name", "line_no", "has_header", "names",

@@ -58,7 +58,7 @@ def prepare(spark: SparkSession, data: str, header: str, line1: str, line2: str,
 
     Raises ``JobError`` before anything is written.
     """
-    if delimited.paths_overlap(data, out):
+    if delimited.paths_overlap(spark, data, out):
         raise JobError(f"output {out!r} overlaps input {data!r}")
     df = load_input(spark, data, header, data_sep, header_sep, has_header)
     try:

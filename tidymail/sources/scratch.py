@@ -22,7 +22,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured and sc.master.startswith("local"):
+    if not configured and (sc.master == "local" or sc.master.startswith("local[")):
         configured = tempfile.mkdtemp(prefix="tidymail-checkpoints-")
     if not configured:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints")

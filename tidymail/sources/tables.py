@@ -12,20 +12,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one table, spreading a small single-split input over the cluster.
-
-    Parquet is split by row group, so a small table stored as one row group
-    becomes one task however many cores there are.  When the scan yields
-    fewer splits than the cluster's default parallelism, the rows are dealt
-    out round-robin first.  A large table has far more splits than cores and
-    is read as it is, with no extra shuffle.  ``spread=False`` skips this for
-    scans that keep only a few rows (such as header lines).
-    """
-    df = spark.read.parquet(table_path(tables_dir, name))
-    if not spread:
-        return df
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table, as it is stored."""
+    return spark.read.parquet(table_path(tables_dir, name))

@@ -6,8 +6,8 @@ stream runs.
 
 The upsert keeps a keyed target table as a snapshot plus a log of merged
 micro-batches.  Each batch writes its de-duplicated events to its own log
-folder, named by batch id, so a replayed batch after a restart rewrites the
-same folder and no event is applied twice or lost; the work per batch is the
+folder, named by batch id, so a batch replayed after a restart finds its folder
+committed and no event is applied twice or lost; the work per batch is the
 size of the batch, not of the table.  The current table merges the latest
 snapshot with the later log folders using the order-independent register of
 ``operators.history`` (latest change time, then change id, wins; deletes are
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidymail.operators.history import base_state, event_state, live_rows, merge_state
@@ -65,8 +66,10 @@ class MergedTable:
         try:
             names = (self.spark.read.option("recursiveFileLookup", "true")
                      .text(f"{self.root}/commits").collect())
-        except Exception:
-            return []
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []  # nothing has been committed yet
         found = {int(m.group(1)) for row in names if (m := pattern.fullmatch(row.value))}
         return sorted(found)
 
@@ -74,18 +77,28 @@ class MergedTable:
         return self._committed(SNAPSHOT_DIR)
 
     def write_snapshot(self, state: DataFrame, number: int) -> None:
+        """Write a snapshot, unless a stopped run has committed it already; readers may be using it."""
+        if number in self.snapshots():
+            return
         state.write.mode("overwrite").parquet(f"{self.root}/snapshot={number}")
         self._commit(f"snapshot={number}")
 
     def append_batch(self, events: DataFrame, batch_id: int) -> None:
+        """Write a batch's events, unless a stopped run has committed them already."""
+        if batch_id in self._committed(BATCH_DIR):
+            return
         events.write.mode("overwrite").parquet(f"{self.root}/log/batch={batch_id}")
         self._commit(f"log/batch={batch_id}")
 
     def state(self, before: int | None = None) -> DataFrame:
-        """Merged register state of the latest snapshot and the log after it."""
+        """Merged register state of the latest snapshot and the log after it.
+
+        ``before`` leaves out later batches and reads only earlier snapshots,
+        so a snapshot is never made from itself.
+        """
         snaps = self.snapshots()
         if before is not None:
-            snaps = [n for n in snaps if n <= before]
+            snaps = [n for n in snaps if n < before]
         latest = snaps[-1]
         snapshot = self.spark.read.parquet(f"{self.root}/snapshot={latest}")
         logged = [n for n in self._committed(BATCH_DIR)
