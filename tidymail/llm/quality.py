@@ -223,7 +223,8 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     overall = highest_usual(usual, []).first().highest
     leeway = F.exp(CHANCE / F.sqrt("n_chars"))
     passes = F.coalesce(F.col("perplexity") <= F.col("highest") * leeway, F.lit(True))
-    return (scored.join(highest_usual(usual, ["lang"]), "lang", "left")
+    by_language = F.broadcast(highest_usual(usual, ["lang"]))  # one row for each language
+    return (scored.join(by_language, "lang", "left")
             .withColumn("highest", F.coalesce("highest", F.lit(overall).cast("double")))
             .select("doc_id", "lang", "text_hash", "n_chars", "perplexity", "highest",
                     ((F.col("n_chars") > 1) & passes).alias("kept")))
