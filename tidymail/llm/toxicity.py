@@ -67,7 +67,26 @@ class Rows:
         """``wanted`` says for every code whether a model uses it; without it all are kept."""
         each = [np.unique(np.concatenate([np.unique(c if wanted is None else c[wanted[c]]) for c in _codes(t)]))
                 for t in texts]
-        return cls(np.concatenate(each), np.repeat(np.arange(len(each)), [len(c) for c in each]), len(each))
+        return cls(np.concatenate(each), np.repeat(np.arange(len(each), dtype=np.int32), [len(c) for c in each]), len(each))
+
+
+def _surprise(seen: np.ndarray, hits: np.ndarray, rate: float) -> np.ndarray:
+    """How far the members among the texts with a code are from their expected number."""
+    return np.abs(hits - seen * rate) / np.sqrt(seen * max(rate * (1 - rate), 1e-9) + 1)
+
+
+def _promising(texts: list[str], targets: np.ndarray) -> np.ndarray:
+    """Which codes are worth keeping in memory: several times what a model uses, for each category."""
+    seen, hits = np.zeros(1 << _BITS), np.zeros((targets.shape[1], 1 << _BITS))
+    for text, target in zip(texts, targets, strict=True):
+        codes = np.unique(np.concatenate(list(_codes(text))))
+        seen[codes] += 1
+        for k in np.flatnonzero(target):
+            hits[k, codes] += 1
+    out = np.zeros(1 << _BITS, bool)
+    for own, rate in zip(hits, targets.mean(0), strict=True):
+        out[np.argsort(-_surprise(seen, own, rate), kind="stable")[:4 * FEATURES]] = True
+    return out
 
 
 @dataclass
@@ -82,17 +101,15 @@ class Link:
     @classmethod
     def fit(cls, rows: Rows, earlier: np.ndarray, target: np.ndarray, use: np.ndarray) -> Link:
         """Fit on the rows in ``use`` by accelerated gradient steps."""
-        kept = use[rows.row]
-        codes, row = rows.codes[kept], rows.row[kept]
-        seen = np.bincount(codes, minlength=1 << _BITS).astype(float)
-        hits = np.bincount(codes, target[row], minlength=1 << _BITS)
+        seen = np.bincount(rows.codes[use[rows.row]], minlength=1 << _BITS).astype(float)
+        hits = np.bincount(rows.codes[(use & (target > 0))[rows.row]], minlength=1 << _BITS)
         rate = target[use].mean()
-        surprise = np.abs(hits - seen * rate) / np.sqrt(seen * max(rate * (1 - rate), 1e-9) + 1)
+        surprise = _surprise(seen, hits, rate)
         chosen = np.sort(np.argsort(-surprise, kind="stable")[:FEATURES])
         column = np.full(1 << _BITS, -1, np.int32)
         column[chosen] = np.arange(len(chosen))
-        inside = column[codes] >= 0
-        col, row = column[codes[inside]], row[inside]
+        inside = (column >= 0)[rows.codes] & use[rows.row]
+        col, row = column[rows.codes[inside]], rows.row[inside]
         n, weights = use.sum(), np.zeros(len(chosen) + earlier.shape[1] + 1)
         dense = np.hstack([earlier, np.ones((rows.count, 1))])
         # Frequent sequences get smaller steps, so that rare ones are learned as fast.
@@ -142,7 +159,7 @@ def _limit(probability: np.ndarray, target: np.ndarray) -> float:
 
 def fit(texts: list[str], targets: np.ndarray) -> Chain:
     """Train the chain; ``targets`` has a row of zeros and ones per text, a column per category."""
-    rows, everyone = Rows.of(texts), np.ones(len(texts), bool)
+    rows, everyone = Rows.of(texts, _promising(texts, targets)), np.ones(len(texts), bool)
     fold = np.arange(len(texts)) % FOLDS
     earlier, links, limits = np.empty((len(texts), 0)), [], []
     for target in targets.T.astype(float):
