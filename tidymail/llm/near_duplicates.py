@@ -2,11 +2,12 @@
 
 The join is exact and has three steps.
 
-1.  Documents that may be similar are brought together.  The range of shingle
-    hashes is cut into so many segments that two similar sets, which differ in
-    few shingles, must be identical in one of them at least.  Each document
-    announces a hash of every segment; equal announcements link documents, and
-    the components of these links are groups that no similar pair crosses.
+1.  Documents that may be similar are brought together.  All shingles are put
+    in one order, the rarest first.  Two similar sets differ in few shingles, so
+    a shingle that both have is among the first few of each.  Texts with such a
+    shingle in common are linked, and the components of these links are groups
+    that no similar pair crosses.  Passages that many documents share come last
+    in the order and bring nobody together.
 2.  Within a group a T-occurrence search finds the similar texts.  An inverted
     index lists the texts of every shingle.  For a text, its short lists are
     merged with a heap; texts found often enough there are looked up in the
@@ -31,7 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidymail.llm.tables import keep_one, load, stored, text_hash
@@ -39,12 +40,15 @@ from tidymail.operators.linking import star_components
 
 #: Shingles, counted for each text, that one task searches together.
 BLOCK = 1_000_000
-#: Ratio between the largest and the smallest set of a size class.
-CLASS = 1.5
+#: Shingles that one task counts together.
+BUCKET = 250_000
+#: A shingle is common if this share of the texts has it, and this many at least.
+COMMON_SHARE, COMMON_TEXTS = 0.001, 8
 #: How much cheaper merging an entry is than looking one up.
 MERGE_COST = 0.01
 
 _WORDS_KEPT = 300_000
+_TURN = 1_000_000
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _OTHER = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -81,91 +85,137 @@ def shingles(text: str | None, size: int, hashes: dict) -> np.ndarray:
     return np.unique(out)
 
 
-def size_class(count: int) -> int:
-    return int(math.log(count) / math.log(CLASS) + 1e-9)
+def _distinct_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Nodes, set sizes and all shingles of a task's distinct sets, in turns of about a million shingles."""
+    hashes, seen, nodes, sets, held = _WordHashes(), set(), [], [], 0
+    for batch in batches:
+        for text in batch.column("text"):
+            own = shingles(text.as_py(), size, hashes)
+            node = _node(own)
+            if node is None or node in seen:
+                continue
+            seen.add(node)
+            nodes.append(node)
+            sets.append(own)
+            held += len(own)
+            if held >= _TURN:
+                yield np.array(nodes), np.array([len(s) for s in sets]), np.concatenate(sets)
+                nodes, sets, held = [], [], 0
+    if nodes:
+        yield np.array(nodes), np.array([len(s) for s in sets]), np.concatenate(sets)
+
+
+def _among(own: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Which shingles are in the sorted array ``common``."""
+    if not len(common):
+        return np.zeros(len(own), bool)
+    return common[np.minimum(np.searchsorted(common, own), len(common) - 1)] == own
+
+
+def _common_shingles(docs: DataFrame, size: int) -> np.ndarray:
+    """Sorted shingles that a notable share of all texts has.
+
+    Each task names those that are common among its own texts, and their counts
+    are added up.  There are at most ``1 / COMMON_SHARE`` times as many as a text
+    has on average, however many texts there are, so every task can hold them.
+    They only affect the order of shingles, never which texts are similar.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, _, all_shingles in _distinct_sets(batches, size):
+            found, texts = np.unique(all_shingles, return_counts=True)
+            often = texts >= max(COMMON_TEXTS, COMMON_SHARE * len(nodes))
+            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(texts[often])], names=["shingle", "texts"])
+
+    least = max(COMMON_TEXTS, COMMON_SHARE * docs.count())
+    counts = docs.select("text").mapInArrow(run, "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("texts"))
+    found = counts.where(F.col("texts") >= least).select("shingle").toArrow().column("shingle")
+    return np.sort(found.to_numpy().view(np.uint64))
 
 
-def announcements(own: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of a set's segments, in its size class and in the next if a similar set may be there.
+def leading(count: int, percent: int) -> int:
+    """How many of the first shingles of a set hold one of any similar set.
 
-    Sets x and y with 100 |x & y| >= percent |x | y| differ in at most
-    (100 - percent) / (100 + percent) of |x| + |y| shingles.  With two segments
-    more than that, two at least are identical.  An empty segment says nothing
-    and is announced only by sets that have so many of them that no other
-    segment need be identical.
+    A similar set lacks at most (100 - percent) % of the shingles.
     """
-    count, out = len(own), []
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(own), dtype=np.uint64)])
-    first = size_class(count)
-    for size in range(first, size_class(count * 100 // percent) + 1):
-        largest = math.ceil(CLASS ** (size + 1))
-        differing = 2 * largest * (100 - percent) // (100 + percent)
-        segments = differing + 2
-        edges = (np.arange(1, segments) * (2.0**64 / segments)).astype(np.uint64)
-        cut = np.concatenate([[0], np.searchsorted(own, edges), [count]])
-        empty = cut[1:] == cut[:-1]
-        place = np.arange(segments, dtype=np.uint64) + np.uint64(size << 32)
-        found = _mixed(sums[cut[1:]] - sums[cut[:-1]] + _mixed(place))
-        out.append(found if empty.sum() >= 2 else found[~empty])
-    return np.concatenate(out)
-
-
-def _sketch(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``n_shingles``, ``node`` (hash of the set, null if empty) and ``segments``."""
+    return count * (100 - percent) // 100 + 1
+
+
+def _sketch(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
+    """What is needed of every document beside its shingles.
+
+    ``doc_id``, ``text_hash``, ``n_shingles``, ``node`` (hash of the set, null
+    if empty), ``spare`` (rare shingles beyond the leading ones) and ``filling``
+    (common shingles among the leading ones, where there are too few rare ones).
+    """
+    def profile(own: np.ndarray) -> tuple[int, int | None, int, np.ndarray]:
+        often = own[_among(own, common)]
+        spare = len(own) - len(often) - leading(len(own), percent)
+        return len(own), _node(own), spare, often[:max(0, -spare)].view(np.int64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                sets = [shingles(t, size, hashes) for t in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:2], pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([_node(s) for s in sets], pa.int64()),
-                     pa.array([announcements(s, percent).view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64()))],
-                    names=["doc_id", "text_hash", "n_shingles", "node", "segments"])
+                rows = [profile(shingles(t, size, hashes)) for t in part.column("text").to_pylist()]
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())), strict=True)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], *columns],
+                                                 names=["doc_id", "text_hash", "n_shingles", "node", "spare", "filling"])
 
     texts = docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), "text")
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"doc_id {id_type}, text_hash long, n_shingles long, node long, segments array<long>")
+    return texts.mapInArrow(run, f"doc_id {id_type}, text_hash long, n_shingles long, node long, spare long, filling array<long>")
 
 
 def _node(own: np.ndarray) -> int | None:
     return int(_mixed(_mixed(own * _OTHER).sum(keepdims=True, dtype=np.uint64)).view(np.int64)[0]) if len(own) else None
 
 
-def _link_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link rows with equal ``key`` (the rows come sorted) to the first of them.
+def _shared_shingles(docs: DataFrame, size: int, common: np.ndarray, buckets: int) -> DataFrame:
+    """``node``, ``shingle`` and ``texts`` (how many nodes have it) of rare shingles that two nodes or more have.
 
-    Passes on the first row of every key, and the links as rows with ``other``.
+    Each task packs its shingles into one row for each bucket of the hash range,
+    so that little beside the hashes is shuffled.
     """
-    last_key, first = None, None
-    for batch in batches:
-        key, node = (batch.column(c).to_numpy() for c in ("key", "node"))
-        other = batch.column("other")
-        linked = other.is_valid().to_numpy(zero_copy_only=False)
-        yield batch.filter(pa.array(linked))
-        key, node = key[~linked], node[~linked]
-        if not len(key):
-            continue
-        new = np.concatenate([[last_key is None or key[0] != last_key], key[1:] != key[:-1]])
-        run = np.cumsum(new)
-        leads = np.concatenate([[first or 0], node[new]])[run]
-        last_key, first = key[-1], leads[-1]
-        more = ~new & (leads != node)
-        yield pa.RecordBatch.from_arrays([pa.array(key[new]), pa.array(node[new]), pa.nulls(int(new.sum()), pa.int64())],
-                                         names=["key", "node", "other"])
-        # A link travels under its own key, so that links of one segment do not pile up.
-        yield pa.RecordBatch.from_arrays([pa.array(node[more]), pa.array(node[more]), pa.array(leads[more])],
-                                         names=["key", "node", "other"])
-
-
-def _candidate_links(sketch: DataFrame) -> DataFrame:
-    """Links between nodes with an equal segment, first within each task and then over all."""
-    rows = sketch.select(F.explode("segments").alias("key"), "node", F.lit(None).cast("long").alias("other"))
-    form = "key long, node long, other long"
-    within = rows.sortWithinPartitions("key", "node").mapInArrow(_link_runs, form)
-    return (within.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_link_runs, form)
-            .where("other is not null").select(F.col("node").alias("a"), F.col("other").alias("b")).distinct())
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, sizes, found in _distinct_sets(batches, size):
+            rare = ~_among(found, common)
+            node, found = np.repeat(nodes, sizes)[rare], found[rare]
+            bucket = (_mixed(found) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            present, first = np.unique(bucket[order], return_index=True)
+            bounds = pa.array(np.append(first, len(found)), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(present), *(pa.ListArray.from_arrays(bounds, pa.array(x[order])) for x in (node, found.view(np.int64)))],
+                names=["bucket", "nodes", "shingles"])
+
+    def count(table: pa.Table) -> pa.Table:
+        node, found = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("nodes", "shingles"))
+        order = np.lexsort((node, found))
+        node, found = node[order], found[order]
+        new = np.append(True, found[1:] != found[:-1])
+        distinct = new | np.append(True, node[1:] != node[:-1])  # copies of a text may come from several tasks
+        node, found, new = node[distinct], found[distinct], new[distinct]
+        texts = np.diff(np.append(np.flatnonzero(new), len(found)))
+        texts = np.repeat(texts, texts)
+        return pa.table({"node": node[texts > 1], "shingle": found[texts > 1], "texts": texts[texts > 1]})
+
+    dealt = docs.select("text").mapInArrow(deal, "bucket long, nodes array<long>, shingles array<long>")
+    return dealt.groupBy("bucket").applyInArrow(count, "node long, shingle long, texts long")
+
+
+def _candidate_links(docs: DataFrame, sketch: DataFrame, size: int, common: np.ndarray) -> DataFrame:
+    """Links between nodes that have a leading shingle in common, each to the smallest node with that shingle."""
+    nodes = sketch.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("spare").alias("spare"), F.first("filling").alias("filling"))
+    nodes = stored(nodes, "shingle-sets")
+    total = nodes.agg(F.sum("n_shingles")).first()[0] or 0
+    shared = _shared_shingles(docs, size, common, total // BUCKET + 1)
+    # Shingles that no other text has come first in the order, so places are counted from its end.
+    from_end = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("texts"), F.desc("shingle")))
+    rare = shared.withColumn("from_end", from_end).join(nodes.select("node", "spare"), "node").where("from_end > spare")
+    keys = stored(rare.select("node", "shingle").unionByName(nodes.select("node", F.explode("filling").alias("shingle"))), "leading-shingles")
+    least = stored(keys.groupBy("shingle").agg(F.min("node").alias("least")), "first-texts")
+    return keys.join(least, "shingle").where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
 
 
 class Index:
@@ -304,9 +354,9 @@ def _dealt(texts: DataFrame, block: int) -> DataFrame:
         "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
 
 
-def _similar_links(docs: DataFrame, sketch: DataFrame, size: int, percent: int, block: int) -> DataFrame:
+def _similar_links(docs: DataFrame, sketch: DataFrame, size: int, percent: int, block: int, common: np.ndarray) -> DataFrame:
     """Links ``a``, ``b`` that join all nodes with similar sets, directly or through others."""
-    groups = stored(star_components(_candidate_links(sketch)), "candidate-groups")
+    groups = stored(star_components(_candidate_links(docs, sketch, size, common)), "candidate-groups")
     one = sketch.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("one"), F.max("n_shingles").alias("weight"))
     wanted = groups.join(one, "node").select(F.col("component").alias("part"), "node", "weight", "one.doc_id", "one.text_hash")
     wanted = stored(_dealt(wanted, block), "candidates")
@@ -343,9 +393,10 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80, block: int =
     words, and null, are linked with nothing.  Repeated rows are in one group.
     A null doc_id ranks above all others.
     """
-    sketch = stored(_sketch(docs, size, percent), "shingle-sketches")
+    common = _common_shingles(docs, size)
+    sketch = stored(_sketch(docs, size, percent, common), "shingle-sketches")
     filled = sketch.where("node is not null")
-    links = stored(_similar_links(docs, filled, size, percent, block), "similar-links")
+    links = stored(_similar_links(docs, filled, size, percent, block, common), "similar-links")
     label = stored(star_components(links), "near-duplicate-nodes")
     rows = sketch.select("doc_id", "text_hash", "n_shingles", "node").join(label, "node", "left").withColumn(
         "group", F.coalesce("component", "node"))
