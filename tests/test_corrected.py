@@ -24,6 +24,19 @@ CASES = [
     ("ACME CORP", "BILLING", "ACME CORP", "BILLING"),
     (None, None, "", ""),
     ("HIGHWAY 61", "", "HIGHWAY 61", ""),
+    ("ACME 123 1/2 MAIN ST", "", "123 1/2 MAIN ST", ""),
+    ("100-110 MAIN ST", "", "100-110 MAIN ST", ""),
+    ("123 BROADWAY", "PO BOX 9", "123 BROADWAY", "PO BOX 9"),
+    ("PO BOX 9", "123 BROADWAY", "123 BROADWAY", "PO BOX 9"),
+    ("HIGHWAY 61", "PO BOX 9", "HIGHWAY 61", "PO BOX 9"),
+    ("ACME ATTN BOB 123 MAIN ST", "PO BOX 5", "123 MAIN ST", "PO BOX 5"),
+    ("C/O BOB 12 OAK AVE", "APT 4", "12 OAK AVE", "APT 4"),
+    ("APT 4", "12 OAK AVE", "12 OAK AVE", "APT 4"),
+    ("ACME UNIT 4, 12 OAK AVE", "", "UNIT 4, 12 OAK AVE", ""),
+    ("ACME 12 OAK AVE PO BOX 5", "APT 4", "12 OAK AVE PO BOX 5", "APT 4"),
+    ("123 BROADWAY PO BOX 9", "", "123 BROADWAY", "PO BOX 9"),
+    ("PO BOX 9 123 MAIN ST", "", "123 MAIN ST", "PO BOX 9"),
+    ("ACME 123 W 5 ST", "", "123 W 5 ST", ""),
 ]
 
 

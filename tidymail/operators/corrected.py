@@ -4,17 +4,21 @@ The standard rules keep several legacy behaviours (see ``rules``).  This mode
 fixes them, on the same two input lines:
 
 * numbers and street types are located by real word positions, not by
-  substring search, and an ordinal such as ``42ND`` is never a house number;
+  substring search; an ordinal such as ``42ND`` is never a house number, and
+  a fraction (``123 1/2``) or range (``100-110``) is one number;
 * the street starts at the house number nearest before the first street-type
-  word, so a company or department prefix goes but a unit after the street
-  stays (``125 MAIN ST APT 5`` stays whole) and a compass word never stops
-  the cut;
+  word, or at a unit given before it, so a company or department prefix goes
+  but a unit stays (``125 MAIN ST APT 5``, ``APT 5, 125 MAIN ST``) and a compass
+  word never stops the cut;
+* a line or a text before a box with a number but no such street, such as
+  ``123 BROADWAY``, ``HIGHWAY 61`` or ``APT 4``, is kept as it is;
 * PO boxes (``PO BOX``, ``P.O. Box``, ``POB``, ``Post Office Box``) and
-  attention notes (``ATT``, ``ATTN:``, ``Attention``) are found in any case;
-* both lines get the same street and box rules, and a street and a box on
-  the same line are both kept;
-* the street goes first, a box second, a repeated line is dropped, and when
-  nothing is found the trimmed input lines are returned.
+  attention notes (``ATT``, ``ATTN:``, ``Attention``) are found in any case; a
+  note goes only if no number follows it;
+* both lines get the same rules; the street goes first, then other text with
+  a number, then boxes, and repeated parts are dropped.  If more than two parts
+  remain, the parts of each line stay together;
+* when nothing is found, the trimmed input lines are returned.
 
 Like the standard mode it trims and never rewrites, and it is built from
 Spark expressions only (one ``aggregate`` pass over the words of a line).
@@ -25,15 +29,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidymail.functions.features import PIECE_PATTERN, quote_name, sql_set, sql_string
+from tidymail.functions.features import PIECE_PATTERN, WORD_PATTERN, quote_name, sql_set, sql_string
 from tidymail.functions.vocabulary import street_type_words
 from tidymail.operators.clean import bind_column, check_result_names
 from tidymail.operators.rules import seal
 
 PREFIX = "_tmc_"
 BOX_PATTERN = r"(?i)(?<![\p{L}\p{Nd}_])(P\.?\s*O\.?\s*BOX|POST\s+OFFICE\s+BOX|POB)(?![\p{L}\p{Nd}_])"
-ATTENTION_PATTERN = r"(?i)[\s,;]+(ATTN|ATT|ATTENTION)(?![\p{L}\p{Nd}_]).*$"
-HOUSE_NUMBER = "^[0-9]+[A-Z]?$"
+ATTENTION_PATTERN = r"(?i)[\s,;]+(ATTN|ATT|ATTENTION)(?![\p{L}\p{Nd}_])[^0-9]*$"
+_END = r"(?![\p{L}\p{Nd}_])"
+BOX_PIECE = BOX_PATTERN + r"[\s#:]*[\p{L}\p{Nd}_-]*"
+UNIT_PIECE = r"(?i)(?:\b(?:APT|APARTMENT|SUITE|STE|UNIT)\b[.\s#]*|#\s*)[0-9]+[A-Z]?" + _END
+HOUSE_NUMBER = r"(?i)[0-9]+[A-Z]?(?:\s*-\s*[0-9]+[A-Z]?)?(?:[\s-]+[0-9]+/[0-9]+)?" + _END
 CORRECTED_COLUMNS = ("fixed_line1", "fixed_line2")
 
 
@@ -42,19 +49,28 @@ def _c(name: str) -> str:
 
 
 def street_start(line_column: str) -> Column:
-    """1-based position of the house number nearest before the first street-type word; 0 if none.
+    """1-based position where the street begins; 0 if the line has no number before a street-type word.
 
-    One pass over the words and separators of the line keeps the position of
-    the latest house number seen and stops at the first street-type word
-    that follows one.
+    One pass over the pieces of the line keeps the position of the latest house
+    number seen and stops at the first street-type word that follows one.  A
+    number right before that word names the street (``123 W 5 ST``) if there is
+    another before it.
     """
-    pieces = f"regexp_extract_all({quote_name(line_column)}, {sql_string(PIECE_PATTERN)}, 0)"
+    pattern = "|".join(f"(?:{p})" for p in (BOX_PIECE, UNIT_PIECE, HOUSE_NUMBER, PIECE_PATTERN))
+    pieces = f"regexp_extract_all({quote_name(line_column)}, {sql_string(pattern)}, 0)"
     vocab = sql_set(street_type_words())
+    number, unit = (f"p RLIKE {sql_string('^(?:' + x + ')$')}" for x in (HOUSE_NUMBER, UNIT_PIECE))
+    word = f"p RLIKE {sql_string(WORD_PATTERN)}"
+    here = "CASE WHEN acc.unit > 0 THEN acc.unit ELSE acc.pos END"
     step = (f"(acc, p) -> named_struct("
             f"'pos', acc.pos + length(p), "
-            f"'hn', CASE WHEN acc.cut = 0 AND upper(p) RLIKE {sql_string(HOUSE_NUMBER)} THEN acc.pos ELSE acc.hn END, "
-            f"'cut', CASE WHEN acc.cut = 0 AND acc.hn > 0 AND upper(p) IN {vocab} THEN acc.hn ELSE acc.cut END)")
-    start = "named_struct('pos', 1, 'hn', 0, 'cut', 0)"
+            f"'unit', CASE WHEN acc.unit = 0 AND {unit} THEN acc.pos ELSE acc.unit END, "
+            f"'before', CASE WHEN {number} THEN acc.hn ELSE acc.before END, "
+            f"'hn', CASE WHEN {number} THEN {here} ELSE acc.hn END, "
+            f"'near', CASE WHEN {number} THEN true WHEN {word} THEN false ELSE acc.near END, "
+            f"'cut', CASE WHEN acc.cut = 0 AND acc.hn > 0 AND upper(p) IN {vocab} "
+            f"THEN CASE WHEN acc.near AND acc.before > 0 THEN acc.before ELSE acc.hn END ELSE acc.cut END)")
+    start = "named_struct('pos', 1, 'unit', 0, 'before', 0, 'hn', 0, 'near', false, 'cut', 0)"
     return F.expr(f"aggregate({pieces}, {start}, {step}, acc -> acc.cut)")
 
 
@@ -63,17 +79,23 @@ def _trim(x: Column) -> Column:
 
 
 def _parts(df: DataFrame, line: str, tag: str) -> DataFrame:
-    """Street and box parts of one line, as working columns ``<tag>_street``, ``<tag>_box``."""
+    """What one line holds, as working columns, empty if it is not there.
+
+    ``<tag>_street``, ``<tag>_plain`` (text with a number but no such street),
+    ``<tag>_box``, and ``<tag>_all`` (from the first of them to the end).
+    """
     staged = df.select("*", street_start(line).alias(_c(tag + "_cut")),
                        F.regexp_instr(F.col(line), F.lit(BOX_PATTERN), 0).alias(_c(tag + "_boxpos")))
-    cut = F.col(_c(tag + "_cut"))
-    box = F.col(_c(tag + "_boxpos"))
-    text = F.col(line)
-    street_end = F.when((box > cut) & (cut > 0), box - cut).otherwise(F.length(text) + 1)
-    street = F.when(cut > 0, _trim(F.substr(text, cut, street_end))).otherwise(F.lit(""))
-    box_end = F.when(cut > box, cut - box).otherwise(F.length(text) + 1)
-    boxed = F.when(box > 0, _trim(F.substr(text, box, box_end))).otherwise(F.lit(""))
-    return staged.select("*", street.alias(_c(tag + "_street")), boxed.alias(_c(tag + "_box")))
+    cut, box, text = F.col(_c(tag + "_cut")), F.col(_c(tag + "_boxpos")), F.col(line)
+    to_end = F.length(text) + 1
+    street = F.when(cut > 0, _trim(F.substr(text, cut, F.when(box > cut, box - cut).otherwise(to_end)))).otherwise("")
+    before_box = _trim(F.when(box > 0, F.substr(text, F.lit(1), box - 1)).otherwise(text))
+    plain = F.when((cut == 0) & before_box.rlike("[0-9]"), before_box).otherwise("")
+    boxed = F.when(box > 0, _trim(F.substr(text, box, F.when(cut > box, cut - box).otherwise(to_end)))).otherwise("")
+    first = F.when(plain != "", 1).when((cut > 0) & (box > 0), F.least(cut, box)).otherwise(F.greatest(cut, box))
+    whole = F.when(first > 0, _trim(F.substr(text, first, to_end))).otherwise("")
+    return staged.select("*", street.alias(_c(tag + "_street")), plain.alias(_c(tag + "_plain")),
+                         boxed.alias(_c(tag + "_box")), whole.alias(_c(tag + "_all")))
 
 
 def _no_attention(x: Column) -> Column:
@@ -92,17 +114,20 @@ def corrected_clean(df: DataFrame, line1: str, line2: str) -> DataFrame:
     staged = staged.select("*", _no_attention(F.col(_c("in1"))).alias(_c("a1")),
                            _no_attention(F.col(_c("in2"))).alias(_c("a2")))
     staged = _parts(_parts(staged, _c("a1"), "l1"), _c("a2"), "l2")
-    candidates = F.array(F.col(_c("l1_street")), F.col(_c("l2_street")),
-                         F.col(_c("l1_box")), F.col(_c("l2_box")))
-    found = F.filter(candidates, lambda x: x != "")
-    staged = staged.select("*", found.alias(_c("found")))
-    first = F.get(F.col(_c("found")), 0)
-    upper_first = F.upper(first)
-    # The second line is the next candidate that does not repeat the first as whole words.
-    rest = F.filter(F.slice(F.col(_c("found")), 2, 3), lambda x: ~F.concat(F.lit(" "), upper_first, F.lit(" "))
+    parts = F.array(*[F.col(_c(f"{line}_{part}")) for part in ("street", "plain", "box") for line in ("l1", "l2")])
+    staged = staged.select("*", F.array_distinct(F.filter(parts, lambda x: x != "")).alias(_c("found")))
+    found = F.col(_c("found"))
+    first = F.get(found, 0)
+    # Other parts count unless they repeat the first as whole words.
+    rest = F.filter(found, lambda x, i: (i > 0) & ~F.concat(F.lit(" "), F.upper(first), F.lit(" "))
                     .contains(F.concat(F.lit(" "), F.upper(x), F.lit(" "))))
-    nothing = F.size(F.col(_c("found"))) == 0
-    out1 = F.when(nothing, _trim(F.col(_c("in1")))).otherwise(first)
-    out2 = F.when(nothing, _trim(F.col(_c("in2")))).otherwise(F.coalesce(F.get(rest, 0), F.lit("")))
+    staged = staged.select("*", rest.alias(_c("rest")))
+    rest = F.col(_c("rest"))
+    nothing, many = F.size(found) == 0, F.size(rest) > 1
+    swapped = (F.col(_c("l1_street")) == "") & (F.col(_c("l2_street")) != "")
+    whole1, whole2 = F.col(_c("l1_all")), F.col(_c("l2_all"))
+    out1 = (F.when(nothing, _trim(F.col(_c("in1")))).when(many & swapped, whole2).when(many, whole1).otherwise(first))
+    out2 = (F.when(nothing, _trim(F.col(_c("in2")))).when(many & swapped, whole1).when(many, whole2)
+            .otherwise(F.coalesce(F.get(rest, 0), F.lit(""))))
     return seal(staged, [F.col(f"`{c}`") for c in df.columns],
                 [out1.alias(CORRECTED_COLUMNS[0]), out2.alias(CORRECTED_COLUMNS[1])])

@@ -65,18 +65,20 @@ def _parse(line: Column, sep: Column) -> Column:
 
 # Headers ---------------------------------------------------------------------
 
+def separate_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column names of every feed whose header comes as a file of its own."""
+    return _specs(spark, tables_dir).where(~F.col("has_header")).select(
+        "feed_id", header_names(_parse(F.col("header_text"), F.col("header_sep"))).alias("names"))
+
+
 def file_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column names of every file: its first line, or the feed's separate header."""
     firsts = _first_lines(spark, tables_dir)
     inline = (firsts.where(F.col("has_header"))
               .select("feed_id", "file_name",
                       header_names(_parse(F.col("raw_line"), F.col("data_sep"))).alias("names")))
-    specs = _specs(spark, tables_dir)
-    sidecar_names = (specs.where(~F.col("has_header"))
-                     .select("feed_id", header_names(_parse(F.col("header_text"), F.col("header_sep")))
-                             .alias("names")))
     files = firsts.where(~F.col("has_header")).select("feed_id", "file_name").distinct()
-    return inline.unionByName(files.join(sidecar_names, "feed_id"))
+    return inline.unionByName(files.join(separate_headers(spark, tables_dir), "feed_id"))
 
 
 def feed_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,9 +89,7 @@ def feed_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
                    .agg(F.min_by(F.struct("raw_line", "data_sep"), F.col("file_name")).alias("h")))
     inline = first_files.select(
         "feed_id", header_names(_parse(F.col("h.raw_line"), F.col("h.data_sep"))).alias("names"))
-    sidecar = specs.where(~F.col("has_header")).select(
-        "feed_id", header_names(_parse(F.col("header_text"), F.col("header_sep"))).alias("names"))
-    return specs.join(inline.unionByName(sidecar), "feed_id", "left")
+    return specs.join(inline.unionByName(separate_headers(spark, tables_dir)), "feed_id", "left")
 
 
 def _position(names: Column, name: Column) -> Column:
@@ -131,8 +131,7 @@ def bind_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_header_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The names of each headerless feed's separate header, one row per column."""
-    h = feed_headers(spark, tables_dir).where(~F.col("has_header"))
-    return h.select("feed_id", F.posexplode("names").alias("i", "col_name")).select(
+    return separate_headers(spark, tables_dir).select("feed_id", F.posexplode("names").alias("i", "col_name")).select(
         "feed_id", (F.col("i") + 1).cast("int").alias("col_pos"), "col_name",
         F.lit("string").alias("col_type"))
 
@@ -177,8 +176,14 @@ def feed_row_width_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     The flagged lines, with their raw text, are written to a quarantine table
     in a fresh working folder; the result is read back from it.
     """
+    return feed_quarantine_rows(spark, tables_dir).drop("raw_line")
+
+
+def feed_quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw text of the data lines with a wrong field count, to be repaired and sent again."""
     quarantine = new_work_dir(spark, "width-quarantine")
-    return quarantine_width_mismatches(spark, tables_dir, quarantine).drop("raw_line")
+    return quarantine_width_mismatches(spark, tables_dir, quarantine).select(
+        "feed_id", "file_name", "line_no", "raw_line", "fields", "expected")
 
 
 def _width_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -398,8 +403,9 @@ def read_back_output(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.lit(feed.feed_id).cast("bigint").alias("feed_id"),
             F.col(f"`{spec.line1_column}`").alias("in_line1"),
             F.col(f"`{spec.line2_column}`").alias("in_line2"), *LEGACY_COLUMNS))
-    out = frames[0]
-    for more in frames[1:]:
+    fields = ("in_line1", "in_line2", *LEGACY_COLUMNS)
+    out = spark.createDataFrame([], "feed_id bigint, " + ", ".join(f"{c} string" for c in fields))
+    for more in frames:
         out = out.unionByName(more)
     return out
 
