@@ -28,6 +28,7 @@ import heapq
 import math
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -171,11 +172,25 @@ def _node(own: np.ndarray) -> int | None:
     return int(_mixed(_mixed(own * _OTHER).sum(keepdims=True, dtype=np.uint64)).view(np.int64)[0]) if len(own) else None
 
 
+def _packed(found: np.ndarray) -> np.ndarray:
+    """The upper 48 bits of every hash, as rows of six bytes."""
+    return found.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:]
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    """Hashes from their upper 48 bits; the lower bits are 0."""
+    found = np.zeros((len(packed) // 6, 8), np.uint8)
+    found[:, 2:] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return found.view("<i8").ravel()
+
+
 def _shared_shingles(docs: DataFrame, size: int, common: np.ndarray, buckets: int) -> DataFrame:
     """``node``, ``shingle`` and ``texts`` (how many nodes have it) of rare shingles that two nodes or more have.
 
     Each task packs its shingles into one row for each bucket of the hash range,
-    so that little beside the hashes is shuffled.
+    so that little beside the hashes is shuffled.  Only the upper 48 bits of a
+    shingle travel.  Two shingles that agree in these and in their bucket count
+    as one, which can only bring more texts together to be compared.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for nodes, sizes, found in _distinct_sets(batches, size):
@@ -185,12 +200,15 @@ def _shared_shingles(docs: DataFrame, size: int, common: np.ndarray, buckets: in
             order = np.argsort(bucket, kind="stable")
             present, first = np.unique(bucket[order], return_index=True)
             bounds = pa.array(np.append(first, len(found)), pa.int32())
+            packed = _packed(found[order])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(present), *(pa.ListArray.from_arrays(bounds, pa.array(x[order])) for x in (node, found.view(np.int64)))],
+                [pa.array(present), pa.ListArray.from_arrays(bounds, pa.array(node[order])),
+                 pa.array([packed[a:b].tobytes() for a, b in pairwise(bounds.to_pylist())], pa.binary())],
                 names=["bucket", "nodes", "shingles"])
 
     def count(table: pa.Table) -> pa.Table:
-        node, found = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("nodes", "shingles"))
+        node = table.column("nodes").combine_chunks().flatten().to_numpy()
+        found = _unpacked(b"".join(table.column("shingles").to_pylist()))
         order = np.lexsort((node, found))
         node, found = node[order], found[order]
         new = np.append(True, found[1:] != found[:-1])
@@ -200,7 +218,7 @@ def _shared_shingles(docs: DataFrame, size: int, common: np.ndarray, buckets: in
         texts = np.repeat(texts, texts)
         return pa.table({"node": node[texts > 1], "shingle": found[texts > 1], "texts": texts[texts > 1]})
 
-    dealt = docs.select("text").mapInArrow(deal, "bucket long, nodes array<long>, shingles array<long>")
+    dealt = docs.select("text").mapInArrow(deal, "bucket long, nodes array<long>, shingles binary")
     return dealt.groupBy("bucket").applyInArrow(count, "node long, shingle long, texts long")
 
 
