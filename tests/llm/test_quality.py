@@ -75,3 +75,18 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long")
     assert q.judge(documents(spark, []), none).count() == 0
     assert [r.kept for r in q.judge(documents(spark, [(1, "text")]), none).collect()] == [True]
+
+
+def test_no_part_of_the_model_passes_through_the_driver(spark, monkeypatch):
+    model, docs = q.train(documents(spark, list(enumerate(TEXTS)))), documents(spark, [(1, TEXTS[0])])
+
+    def fail(*_):
+        raise AssertionError("rows of the model came to the driver")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(model), "collect", fail)
+        patch.setattr(type(spark.sparkContext), "broadcast", fail)
+        scored = q.perplexity(docs, model, 40)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Broadcast" not in plan
+    assert scored.count() == 1

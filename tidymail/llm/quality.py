@@ -5,10 +5,12 @@ characters.  Counting is a distributed aggregation over all trusted text, and
 each order's probabilities come from joins of its counts, hashed by sequence,
 with those of the order below.
 
-Documents are scored shard by shard: the character before the predicted one
-decides the shard, so each shard holds everything a prediction needs, and the
-log probabilities of all shards add up.  The number of shards follows from the
-size of the model, so what a task holds is bounded however much text there is.
+Documents are scored shard by shard: the two characters before the predicted
+one decide the shard, so each shard holds everything a prediction needs, and
+the log probabilities of all shards add up.  The number of shards follows from
+the size of the model, so what a task holds is bounded however much text there
+is.  Tasks read the shards from the shared working folder, each packed into
+one row; no part of the model passes through the driver.
 
 A document is rejected when its perplexity lies well above the usual range of
 trusted documents in its language, as given by their quantiles.  The fewer
@@ -22,14 +24,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidymail.llm.tables import load, stored, text_hash, without
 
 ORDER = 4
-#: Sequences and contexts that a shard of the model holds on average (12 bytes each).
-SHARD_SIZE = 4_000_000
+#: Sequences and contexts that a shard of the model holds on average (13 bytes each).
+SHARD_SIZE = 2_000_000
+#: Characters of text that meet a shard at a time.
+BLOCK_SIZE = 1 << 23
 #: Quantiles of trusted log perplexities that span their usual range, and how
 #: many times that range a document may lie above it.
 USUAL = (0.05, 0.95)
@@ -129,16 +134,55 @@ def train(texts: DataFrame) -> DataFrame:
     return stored(known, "language-model")
 
 
+def _pack(rows: pa.Table) -> pa.Table:
+    """One row with a shard's tables: kinds, sequences in order within each kind, and values."""
+    kind, gram = rows["kind"].to_numpy().astype(np.int8), rows["gram"].to_numpy().view(np.uint64)
+    order = np.lexsort((gram, kind))
+    columns = kind[order], gram[order], rows["value"].to_numpy().astype(np.float32)[order]
+    packed = [pa.array([c.tobytes()], pa.binary()) for c in columns]
+    return pa.Table.from_arrays([rows["shard"].slice(0, 1), *packed], names=["shard", "kinds", "grams", "values"])
+
+
+def _shards(model: DataFrame, shards: int) -> DataFrame:
+    """The model dealt into packed shards, one row each, also where a shard is empty."""
+    before = F.when(F.col("context"), F.col("gram")).otherwise(F.shiftrightunsigned("gram", 16))
+    own = F.array(_shard_of(before.bitwiseAND(0xFFFFFFFF), shards, F.shiftrightunsigned).cast("int"))
+    # Predictions from one character or none are needed in every shard.
+    everywhere = F.expr(f"sequence(0, {shards - 1})")
+    short = F.col("size") <= F.when(F.col("context"), 1).otherwise(2)
+    rows = model.select(F.explode(F.when(short, everywhere).otherwise(own)).alias("shard"),
+                        (F.col("size") * 2 + F.col("context").cast("int")).alias("kind"), "gram", "value")
+    empty = model.sparkSession.range(shards).selectExpr("int(id) shard", "-1 kind", "0L gram", "0D value")
+    return stored(rows.unionByName(empty).groupBy("shard").applyInArrow(
+        _pack, "shard int, kinds binary, grams binary, values binary"), "model-shards")
+
+
+def _shard_of(before, shards: int, shift=np.right_shift):
+    """Shard of a prediction by the two characters before it, for columns and arrays alike."""
+    return (shift(before, 16) * 31 + before) % shards
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows put together into blocks of bounded size, each one value."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64))
+        cuts = [0, *(np.flatnonzero(np.diff(ends // BLOCK_SIZE)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema) as out:
+                    out.write_batch(batch.slice(start, end - start))
+                yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block"])
+
+
 class Shard:
     """The part of a model that predicts what follows some characters."""
 
-    def __init__(self, rows: list):
-        self.tables = {}
-        for key in {(r.size, r.context) for r in rows}:
-            own = [r for r in rows if (r.size, r.context) == key]
-            gram = np.array([r.gram for r in own], np.int64).view(np.uint64)
-            order = np.argsort(gram)
-            self.tables[key] = gram[order], np.array([r.value for r in own], np.float32)[order]
+    def __init__(self, kinds: bytes, grams: bytes, values: bytes):
+        kind, gram, value = np.frombuffer(kinds, np.int8), np.frombuffer(grams, np.uint64), np.frombuffer(values, np.float32)
+        found, start = np.unique(kind, return_index=True)
+        self.tables = {(k >> 1, bool(k & 1)): (gram[a:b], value[a:b])
+                       for k, a, b in zip(found.tolist(), start, [*start[1:], len(kind)])}
 
     def _find(self, size: int, context: bool, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Values of the sequences, and which are known."""
@@ -167,31 +211,29 @@ def perplexity(docs: DataFrame, model: DataFrame, shard_size: int = SHARD_SIZE)
     counts as empty.
     """
     shards = max(1, -(-model.count() // shard_size))
-    decisive = F.when(F.col("context"), F.col("gram")).otherwise(F.shiftrightunsigned("gram", 16)).bitwiseAND(0xFFFF)
-    everywhere = "size = 0 or size = 1 and not context"
     texts = docs.select("doc_id", "lang", text_hash(F.col("text")).alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in texts.schema.fields[:3])
-    parts = None
-    for k in range(shards):
-        rows = model.where((decisive % shards == k) | F.expr(everywhere)).collect()
-        shared = docs.sparkSession.sparkContext.broadcast(Shard(rows))
 
-        def run(batches: Iterator[pa.RecordBatch], k: int = k, shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+    def score(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in (batch.slice(i, 1) for batch in pairs for i in range(batch.num_rows)):
+            k, *tables, block = (pair.column(name)[0].as_py() for name in ("shard", "kinds", "grams", "values", "block"))
+            shard = Shard(*tables)
+            for batch in pa.ipc.open_stream(block):
                 for at in range(0, batch.num_rows, _BATCH):
                     part = batch.slice(at, _BATCH)
                     total, size = np.zeros(part.num_rows), np.zeros(part.num_rows, np.int64)
                     for codes, owner in _joined(part.column("text").to_pylist()):
                         if shards > 1:
-                            own = (codes >> _CHAR & np.uint64(0xFFFF)) % np.uint64(shards) == np.uint64(k)
+                            own = _shard_of((codes >> _CHAR & np.uint64(0xFFFFFFFF)).astype(np.int64), shards) == k
                             codes, owner = codes[own], owner[own]
-                        total += np.bincount(owner, shared.value.log_probability(codes), part.num_rows)
+                        total += np.bincount(owner, shard.log_probability(codes), part.num_rows)
                         size += np.bincount(owner, minlength=part.num_rows)
                     yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(total), pa.array(size)],
                                                      names=["doc_id", "lang", "text_hash", "total", "n_chars"])
 
-        scored = texts.mapInArrow(run, f"{kinds}, total double, n_chars long")
-        parts = scored if parts is None else parts.unionByName(scored)
+    # Every block of texts meets every shard, without a shuffle and without a broadcast.
+    pairs = texts.mapInArrow(_blocks, "block binary").crossJoin(_shards(model, shards).hint("shuffle_replicate_nl"))
+    parts = pairs.mapInArrow(score, f"{kinds}, total double, n_chars long")
     # Repeated rows fall together here and are dealt out again.
     summed = parts.groupBy("doc_id", "lang", "text_hash").agg(
         F.sum("total").alias("total"), F.sum("n_chars").alias("chars"), (F.count("*") / shards).cast("int").alias("copies"))
