@@ -90,3 +90,18 @@ def test_no_part_of_the_model_passes_through_the_driver(spark, monkeypatch):
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" in plan and "Broadcast" not in plan
     assert scored.count() == 1
+
+
+def test_clean_text_of_a_language_with_five_trusted_documents_stays(spark):
+    rnd = random.Random(5)
+
+    def texts(letters, count):
+        words = ["".join(rnd.choice(letters) for _ in range(rnd.randrange(2, 9))) for _ in range(300)]
+        return [" ".join(rnd.choice(words) for _ in range(150)) for _ in range(count)]
+
+    large = [(i, t, "en") for i, t in enumerate(texts("etaoinshrdlu", 60))]
+    small = [(100 + i, t, "fr") for i, t in enumerate(texts("éàçèùbcfgmpqv", 25))]
+    noise = [(200, "".join(rnd.choice("$%&*#@!QXZ") for _ in range(900)), "fr")]
+    trusted = spark.createDataFrame([(r[0],) for r in large[:50] + small[:5]], "doc_id long")
+    kept = {r.doc_id: r.kept for r in q.judge(documents(spark, large + small + noise), trusted).collect()}
+    assert [i for i, k in kept.items() if not k] == [200]

@@ -13,8 +13,12 @@ is.  Tasks read the shards from the shared working folder, each packed into
 one row; no part of the model passes through the driver.
 
 A document is rejected when its perplexity lies well above the usual range of
-trusted documents in its language, as given by their quantiles.  The fewer
-characters a text has, the more its average varies by chance, so short texts
+trusted documents in its language, as given by their quantiles.  A model finds
+the texts it learned from likelier than others, so for the quantiles each
+trusted document is scored by a model that has not seen it: the trusted texts
+are dealt into folds, and there is one more model without each fold.  The fewer
+trusted documents a language has, the less sure its quantiles are, and the
+fewer characters a text has, the more its average varies by chance, so both
 get more leeway.
 """
 
@@ -25,12 +29,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidymail.llm.tables import load, stored, text_hash, without
 
 ORDER = 4
+#: Parts of the trusted texts that are left out in turn.  Equal texts are in the same one.
+FOLDS = 5
 #: Sequences and contexts that a shard of the model holds on average (13 bytes each).
 SHARD_SIZE = 2_000_000
 #: Characters of text that meet a shard at a time.
@@ -39,6 +45,9 @@ BLOCK_SIZE = 1 << 23
 #: many times that range a document may lie above it.
 USUAL = (0.05, 0.95)
 MARGIN = 1.0
+#: Leeway for a language with one trusted document, in usual ranges over all languages; it falls with the square root
+#: of their number.  Two standard errors of the bound, if log perplexities are normally distributed.
+DOUBT = 3.0
 #: Leeway in log perplexity for a text of one character; it falls with the square root of the length.
 CHANCE = 4.0
 
@@ -80,17 +89,31 @@ def _joined(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.concatenate(codes), np.concatenate(owners)
 
 
+def _fold(text: Column) -> Column:
+    """Number of the fold of a text, from one."""
+    return (F.pmod(text_hash(text), F.lit(FOLDS)) + 1).cast("int")
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for codes, _ in _joined(batch.column("text").to_pylist()):
-            gram, count = np.unique(codes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(gram.astype(np.int64)), pa.array(count)], names=["gram", "n"])
+        folds = batch.column("fold").to_numpy()
+        for fold in np.unique(folds):
+            for codes, _ in _joined(batch.column("text").filter(pa.array(folds == fold)).to_pylist()):
+                gram, count = np.unique(codes, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), fold, np.int32)), pa.array(gram.astype(np.int64)),
+                                                  pa.array(count)], names=["fold", "gram", "n"])
+
+
+def _discounts(counts: DataFrame) -> Column:
+    """What to take off a count, by its model and whether it is one, two, or three or more."""
+    types = {(row.without, row.n): row.types for row in
+             counts.where("n <= 4").groupBy("without", "n").agg(F.count("*").alias("types")).collect()}
+    known = F.array(*[F.lit(d) for k in range(FOLDS + 1) for d in _estimates(*(types.get((k, n), 0) for n in (1, 2, 3, 4)))])
+    return F.get(known, (F.col("without") * 3 + F.least("n", F.lit(3)) - 1).cast("int"))
 
 
-def _discounts(counts: DataFrame) -> list[float]:
-    """What to take off counts of one, two, and three or more."""
-    n = {row.n: row.types for row in counts.where("n <= 4").groupBy("n").agg(F.count("*").alias("types")).collect()}
-    n1, n2, n3, n4 = (n.get(k, 0) for k in (1, 2, 3, 4))
+def _estimates(n1: int, n2: int, n3: int, n4: int) -> list[float]:
+    """Discounts from how many sequences occur once, twice, three and four times."""
     if not (n1 and n2 and n3):
         return [0.5, 0.75, 0.9]  # too little text to estimate them
     y = n1 / (n1 + 2 * n2)
@@ -99,36 +122,39 @@ def _discounts(counts: DataFrame) -> list[float]:
 
 
 def train(texts: DataFrame) -> DataFrame:
-    """Model of the column ``text``: log probabilities of sequences and weights of their contexts.
+    """Models of the column ``text``: log probabilities of sequences and weights of their contexts.
 
-    Returns ``size`` (characters), ``gram`` (the characters as one number),
+    Returns ``without`` (the fold that the model has not seen, 0 for the model
+    of all texts), ``size`` (characters), ``gram`` (the characters as one number),
     ``context`` (true for a context, whose value is the log of the weight that
     shorter sequences get after it) and ``value``.
     """
-    counts = stored(texts.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(_count, "gram long, n long")
-                    .groupBy("gram").agg(F.sum("n").alias("n")), "sequence-counts")
+    found = texts.select(_fold(F.col("text")).alias("fold"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+        _count, "fold int, gram long, n long")
+    sums = found.groupBy("gram").agg(*[F.sum(F.when(F.col("fold") != k, F.col("n")).otherwise(0)).alias(f"n{k}")
+                                       for k in range(FOLDS + 1)])
+    counts = stored(sums.select("gram", F.posexplode(F.array(*[f"n{k}" for k in range(FOLDS + 1)])).alias("without", "n"))
+                    .where("n > 0"), "sequence-counts")
     orders = [counts]
     for size in range(ORDER - 1, 0, -1):
         # A shorter sequence counts once for each different character before it.
         shorter = F.col("gram").bitwiseAND((1 << 16 * size) - 1).alias("gram")
-        orders.append(stored(orders[-1].select(shorter).groupBy("gram").agg(F.count("*").alias("n")), "sequence-counts"))
+        orders.append(stored(orders[-1].select("without", shorter).groupBy("without", "gram").agg(F.count("*").alias("n")), "sequence-counts"))
     known, below = None, None
     for size, counts in enumerate(reversed(orders), 1):
-        d1, d2, d3 = _discounts(counts)
-        off = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
-        rows = counts.select("gram", "n", off.alias("off"), F.shiftrightunsigned("gram", 16).alias("before"))
-        contexts = rows.groupBy("before").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("rest"))
-        rows = rows.join(contexts, "before").withColumn("own", F.greatest(F.col("n") - F.col("off"), F.lit(0.0)) / F.col("total"))
+        rows = counts.select("without", "gram", "n", _discounts(counts).alias("off"), F.shiftrightunsigned("gram", 16).alias("before"))
+        contexts = rows.groupBy("without", "before").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("rest"))
+        rows = rows.join(contexts, ["without", "before"]).withColumn("own", F.greatest(F.col("n") - F.col("off"), F.lit(0.0)) / F.col("total"))
         if size == 1:
             rows = rows.withColumn("p", F.col("own") + F.col("rest") / 0x10000)
         else:
             shorter = F.col("gram").bitwiseAND((1 << 16 * (size - 1)) - 1)
             rows = (rows.withColumn("shorter", shorter)
-                    .join(below.select(F.col("gram").alias("shorter"), F.col("p").alias("p_shorter")), "shorter")
+                    .join(below.select("without", F.col("gram").alias("shorter"), F.col("p").alias("p_shorter")), ["without", "shorter"])
                     .withColumn("p", F.col("own") + F.col("rest") * F.col("p_shorter")))
-        below = stored(rows.select("gram", "p"), "sequence-probabilities")
-        part = below.select(F.lit(size).alias("size"), "gram", F.lit(False).alias("context"), F.log("p").alias("value")).unionByName(
-            contexts.select(F.lit(size - 1).alias("size"), F.col("before").alias("gram"), F.lit(True).alias("context"),
+        below = stored(rows.select("without", "gram", "p"), "sequence-probabilities")
+        part = below.select("without", F.lit(size).alias("size"), "gram", F.lit(False).alias("context"), F.log("p").alias("value")).unionByName(
+            contexts.select("without", F.lit(size - 1).alias("size"), F.col("before").alias("gram"), F.lit(True).alias("context"),
                             F.log("rest").alias("value")))
         known = part if known is None else known.unionByName(part)
     return stored(known, "language-model")
@@ -151,7 +177,7 @@ def _shards(model: DataFrame, shards: int) -> DataFrame:
     everywhere = F.expr(f"sequence(0, {shards - 1})")
     short = F.col("size") <= F.when(F.col("context"), 1).otherwise(2)
     rows = model.select(F.explode(F.when(short, everywhere).otherwise(own)).alias("shard"),
-                        (F.col("size") * 2 + F.col("context").cast("int")).alias("kind"), "gram", "value")
+                        (F.col("without") * 10 + F.col("size") * 2 + F.col("context").cast("int")).alias("kind"), "gram", "value")
     empty = model.sparkSession.range(shards).selectExpr("int(id) shard", "-1 kind", "0L gram", "0D value")
     return stored(rows.unionByName(empty).groupBy("shard").applyInArrow(
         _pack, "shard int, kinds binary, grams binary, values binary"), "model-shards")
@@ -181,25 +207,25 @@ class Shard:
     def __init__(self, kinds: bytes, grams: bytes, values: bytes):
         kind, gram, value = np.frombuffer(kinds, np.int8), np.frombuffer(grams, np.uint64), np.frombuffer(values, np.float32)
         found, start = np.unique(kind, return_index=True)
-        self.tables = {(k >> 1, bool(k & 1)): (gram[a:b], value[a:b])
+        self.tables = {k: (gram[a:b], value[a:b])
                        for k, a, b in zip(found.tolist(), start, [*start[1:], len(kind)])}
 
-    def _find(self, size: int, context: bool, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _find(self, without: int, size: int, context: bool, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Values of the sequences, and which are known."""
-        keys, values = self.tables.get((size, context), (np.zeros(1, np.uint64) - np.uint64(1), np.zeros(1, np.float32)))
+        keys, values = self.tables.get(without * 10 + size * 2 + context, (np.zeros(1, np.uint64) - np.uint64(1), np.zeros(1, np.float32)))
         at = np.minimum(np.searchsorted(keys, gram), len(keys) - 1)
         return values[at], keys[at] == gram
 
-    def log_probability(self, gram: np.ndarray, size: int = ORDER) -> np.ndarray:
-        """Of the last character of each sequence, given those before it."""
+    def log_probability(self, gram: np.ndarray, without: int = 0, size: int = ORDER) -> np.ndarray:
+        """Of the last character of each sequence, given those before it, by the model without a fold."""
         if size == 0:
             return np.full(len(gram), -np.log(0x10000), np.float32)
-        value, known = self._find(size, False, gram)
+        value, known = self._find(without, size, False, gram)
         if not known.all():
             rest = gram[~known]
-            weight, follows = self._find(size - 1, True, rest >> _CHAR)
+            weight, follows = self._find(without, size - 1, True, rest >> _CHAR)
             value[~known] = np.where(follows, weight, 0) + self.log_probability(
-                rest & np.uint64((1 << 16 * (size - 1)) - 1), size - 1)
+                rest & np.uint64((1 << 16 * (size - 1)) - 1), without, size - 1)
         return value
 
 
@@ -207,11 +233,13 @@ def perplexity(docs: DataFrame, model: DataFrame, shard_size: int = SHARD_SIZE)
     """Perplexity per character of every whole text.
 
     Returns one row per input row: ``doc_id``, ``lang``, ``text_hash``,
-    ``n_chars`` (with the end of the text) and ``perplexity``.  A null text
-    counts as empty.
+    ``n_chars`` (with the end of the text), ``perplexity``, and ``unseen``, the
+    perplexity under the model without the text's fold.  A null text counts as
+    empty.
     """
     shards = max(1, -(-model.count() // shard_size))
-    texts = docs.select("doc_id", "lang", text_hash(F.col("text")).alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", "lang", text_hash(F.col("text")).alias("text_hash"), _fold(F.col("text")).alias("fold"),
+                        F.coalesce("text", F.lit("")).alias("text"))
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in texts.schema.fields[:3])
 
     def score(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,31 +249,38 @@ def perplexity(docs: DataFrame, model: DataFrame, shard_size: int = SHARD_SIZE)
             for batch in pa.ipc.open_stream(block):
                 for at in range(0, batch.num_rows, _BATCH):
                     part = batch.slice(at, _BATCH)
-                    total, size = np.zeros(part.num_rows), np.zeros(part.num_rows, np.int64)
+                    folds = part.column("fold").to_numpy()
+                    total, unseen, size = np.zeros(part.num_rows), np.zeros(part.num_rows), np.zeros(part.num_rows, np.int64)
                     for codes, owner in _joined(part.column("text").to_pylist()):
                         if shards > 1:
                             own = _shard_of((codes >> _CHAR & np.uint64(0xFFFFFFFF)).astype(np.int64), shards) == k
                             codes, owner = codes[own], owner[own]
                         total += np.bincount(owner, shard.log_probability(codes), part.num_rows)
+                        for fold in np.unique(folds):
+                            own = folds[owner] == fold
+                            unseen += np.bincount(owner[own], shard.log_probability(codes[own], int(fold)), part.num_rows)
                         size += np.bincount(owner, minlength=part.num_rows)
-                    yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(total), pa.array(size)],
-                                                     names=["doc_id", "lang", "text_hash", "total", "n_chars"])
+                    yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(total), pa.array(unseen), pa.array(size)],
+                                                     names=["doc_id", "lang", "text_hash", "total", "unseen", "n_chars"])
 
     # Every block of texts meets every shard, without a shuffle and without a broadcast.
     pairs = texts.mapInArrow(_blocks, "block binary").crossJoin(_shards(model, shards).hint("shuffle_replicate_nl"))
-    parts = pairs.mapInArrow(score, f"{kinds}, total double, n_chars long")
+    parts = pairs.mapInArrow(score, f"{kinds}, total double, unseen double, n_chars long")
     # Repeated rows fall together here and are dealt out again.
     summed = parts.groupBy("doc_id", "lang", "text_hash").agg(
-        F.sum("total").alias("total"), F.sum("n_chars").alias("chars"), (F.count("*") / shards).cast("int").alias("copies"))
+        F.sum("total").alias("total"), F.sum("unseen").alias("unseen"), F.sum("n_chars").alias("chars"), (F.count("*") / shards).cast("int").alias("copies"))
     return summed.select("doc_id", "lang", "text_hash", (F.col("chars") / F.col("copies")).cast("long").alias("n_chars"),
                          F.exp(-F.col("total") / F.col("chars")).alias("perplexity"),
+                         F.exp(-F.col("unseen") / F.col("chars")).alias("unseen"),
                          F.explode(F.expr("sequence(1, copies)")).alias("_copy")).drop("_copy")
 
 
 def highest_usual(scored: DataFrame, group: list[str]) -> DataFrame:
-    """Highest perplexity that a long text may have, from the quantiles of the given rows."""
-    low, high = (F.percentile_approx(F.log("perplexity"), q, 10_000) for q in USUAL)
-    return scored.groupBy(*group).agg(F.exp(high + MARGIN * (high - low)).alias("highest"))
+    """Highest perplexity that a long text may have, from the quantiles of ``unseen`` in the given rows."""
+    low, high = (F.percentile_approx(F.log("unseen"), q, 10_000) for q in USUAL)
+    spread = scored.agg((high - low).alias("spread")).first().spread
+    doubt = DOUBT * F.lit(spread).cast("double") / F.sqrt(F.count("*"))
+    return scored.groupBy(*group).agg(F.exp(high + MARGIN * (high - low) + doubt).alias("highest"))
 
 
 def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
