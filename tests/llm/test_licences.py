@@ -34,3 +34,17 @@ def test_given_documents(spark, data_dir):
     texts = [r.text or "" for r in load(spark, tables, "documents").select("text").collect()]
     want = sum("Released under the MIT License." in t.split("\n") for t in texts)
     assert want == lc.document_licences(spark, tables).where("licence = 'MIT'").count()
+
+
+def test_titles_headers_and_notices_after_a_copyright(spark):
+    mit, apache, gpl = LICENCES["MIT"], LICENCES["Apache-2.0"], LICENCES["GPL-3.0"]
+    rows = [(1, "MIT License\n\nCopyright (c) 2020 Some Body\n" + mit), (2, apache), (3, apache.split("APPENDIX")[0]), (4, gpl),
+            (5, '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file'),
+            (6, "Copyright 2020 X. Released under the MIT License."),
+            (7, "/*\n * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General "
+                "Public License as published by\n * the Free Software Foundation, either version 3 of the License, or\n"
+                " * (at your option) any later version.\n *\n * More\n */")]
+    found = {(i, licence, whole) for i, licence, whole, _ in _found(spark, rows)}
+    assert {(1, "MIT", True), (2, "Apache-2.0", True), (3, "Apache-2.0", True), (4, "GPL-3.0", True), (5, "Apache-2.0", False),
+            (6, "MIT", False), (7, "GPL-3.0", False)} <= found
+    assert {i: k for i, k, _ in found} == {1: "MIT", 2: "Apache-2.0", 3: "Apache-2.0", 4: "GPL-3.0", 5: "Apache-2.0", 6: "MIT", 7: "GPL-3.0"}

@@ -1,9 +1,15 @@
 """Licences and licence notices by identifier, as their authors publish them.
 
-Whole licences are known by their full text, notices by the sentence with
-which a work names its licence.  Add an entry to have it found.
+Whole licences are known by their full text, notices by the sentences with
+which a work names its licence.  Long licences are files in ``licence_files``,
+named by identifier.  Add an entry or a file to have it found.
 """
 
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
 _PERMISSIVE_WARRANTY = """
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
 WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
@@ -66,11 +72,67 @@ Permission to use, copy, modify, and/or distribute this software for any purpose
     "BSD-3-Clause": _BSD_CONDITIONS + _BSD_NAMES + _BSD_WARRANTY,
 }
 
+LICENCES |= {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+             for file in files("tidymail.llm").joinpath("licence_files").iterdir() if file.name.endswith(".txt")}
+
+#: Titles that stand above a licence whose text has none.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "MIT"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "ISC"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)", "0BSD"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License',
+                     "Simplified BSD License", "BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License',
+                     "New BSD License", "Modified BSD License", "BSD License"],
+    "Unlicense": ["The Unlicense", "Unlicense"],
+}
+
+
+def forms(licence: str, text: str) -> list[str]:
+    """A full text as it occurs in files: with a title, without advice on its use, and with or without numbers."""
+    texts = [text]
+    end = re.search(r"END OF TERMS AND CONDITIONS", text)
+    if end:
+        texts += [text[:end.end()], text[:end.start()]]
+    if licence.startswith("BSD"):
+        texts.append(re.sub(r"(?m)^\d\. ", "", text))
+    return [f"{title}\n\n{t}" for title in ["", *TITLES.get(licence, [])] for t in texts]
+
+
+_NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0 License", "Apache 2.0",
+                   'Apache License, Version 2.0 (the "License");', 'Apache License, Version 2.0 (the "License")'],
+    "MIT": ["MIT License", "MIT License (MIT)", "MIT"],
+    "ISC": ["ISC License", "ISC"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "BSD-2-Clause", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "BSD-3-Clause", "New BSD License"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GNU GPL v2", "GPLv2", "GPL-2.0"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GNU GPL v3", "GPLv3", "GPL-3.0"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1", "LGPLv2.1", "LGPL-2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0", "LGPLv3", "LGPL-3.0"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU Affero General Public License v3.0", "AGPLv3", "AGPL-3.0"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
+    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+}
+_WORKS = ["", *(f"{this} {work} is " for this in ("This", "The") for work in
+                ("work", "software", "project", "program", "library", "file", "code", "source code", "package"))]
+_GNU = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}General Public
+License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+version."""
+_GNU_KINDS = {"GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.1": ("Lesser ", "2.1"), "LGPL-3.0": ("Lesser ", "3"),
+              "AGPL-3.0": ("Affero ", "3")}
+
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Released under the Apache License, Version 2.0."],
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "Licensed under the GNU General Public License, version 3."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0."],
+    licence: [f"{work}{verb} under {the}{name}" for work in _WORKS for verb in ("licensed", "released", "distributed")
+              for the in ("the ", "a ", "") for name in names]
+    + [f"SPDX-License-Identifier: {licence}{suffix}" for suffix in (("", "-only", "-or-later", "+") if "GPL" in licence else ("",))]
+    for licence, names in _NAMES.items()
 }
+for _licence, (_kind, _version) in _GNU_KINDS.items():
+    NOTICES[_licence] += [_GNU.format(work=work, kind=_kind, version=_version)
+                          for work in ("program", "library", "file", "software")]
+NOTICES["MPL-2.0"].append("""This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""")
