@@ -53,7 +53,7 @@ CHANCE = 4.0
 
 _START, _END = "\x02" * (ORDER - 1), "\x03"
 #: Texts and characters looked at at a time.
-_BATCH, _SLAB = 256, 1 << 21
+_BATCH, _SLAB = 64, 1 << 21
 _CHAR = np.uint64(16)
 
 
@@ -196,7 +196,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, batch.schema) as out:
+                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                     out.write_batch(batch.slice(start, end - start))
                 yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block"])
 
