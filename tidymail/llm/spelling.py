@@ -7,10 +7,11 @@ counts, one group after the other.  A search walks down it depth first and may
 be one letter over in one group and one letter under in one; the words at the
 leaves it reaches are then compared letter by letter.
 
-The first levels of the trie are spread over the tasks: a word is stored at its
-own counts there, and looked up at every place that one letter more or less can
-lead to.  There are as many such levels as it takes for no task to hold too
-many words.
+One edit leaves the first three letters of a word as they were, or the last
+three.  So there is a trie for each such beginning and each such end, and these
+tries are spread over the tasks.  Where one would hold too many words, its first
+levels are spread too: a word is stored at its own counts there, and looked up
+at every place that one letter more or less can lead to.
 """
 
 from __future__ import annotations
@@ -26,11 +27,17 @@ from pyspark.sql import functions as F
 from tidymail.llm.tables import load, stored
 
 #: Groups of letters; those in none of them are the last group.
-GROUPS = ("eu", "ai", "os", "nr", "tl", "cm", "dp", "ghb")
-#: Words that one task stores, as long as there are levels left to spread them over.
+GROUPS = tuple("enitrsaodluhcgbmpfvk")
+#: Words that one trie and one task store, as long as there are levels left to spread them over.
 SHARD = 40_000
 #: Words are examined from this length and number of occurrences on.
 LEAST_LENGTH, LEAST_COUNT = 7, 2
+#: Letters that are left alone at one of the ends by an edit, as words have twice as many and one more.
+END = 3
+#: Levels of a trie that can be spread.
+SPREAD = 8
+#: Words that a trie keeps together without telling them apart by further counts.
+LEAF = 8
 #: How many times as frequent as a variant its usual form is.
 RATIO = 10
 #: One in so many words of a document is taken with a letter missing, as if mistyped.
@@ -113,20 +120,22 @@ class CountTrie:
     """Words arranged by their letter counts, one level for each group of letters."""
 
     def __init__(self, words: list[bytes]):
-        self.root: dict = {}
-        for word in words:
-            *path, last = letter_counts(word)
-            node = self.root
-            for count in path:
-                node = node.setdefault(count, {})
-            node.setdefault(last, []).append(word)
+        self.root = self._arranged([(letter_counts(w), w) for w in words], 0)
+
+    def _arranged(self, words: list[tuple[tuple[int, ...], bytes]], level: int) -> dict | list:
+        if len(words) <= LEAF or level > len(GROUPS):
+            return [w for _, w in words]
+        parts: dict[int, list] = {}
+        for counts, word in words:
+            parts.setdefault(counts[level], []).append((counts, word))
+        return {count: self._arranged(part, level + 1) for count, part in parts.items()}
 
     def reachable(self, counts: tuple[int, ...]) -> list[bytes]:
-        """Words with the same counts, but for one letter too many and one too few at most."""
+        """All words with the same counts, but for one letter too many and one too few at most, and perhaps some more."""
         found, waiting = [], [(self.root, 0, 1, 1)]
         while waiting:
             node, level, over, under = waiting.pop()
-            if level == len(counts):
+            if isinstance(node, list):
                 found += node
                 continue
             count = counts[level]
@@ -140,55 +149,52 @@ class CountTrie:
 
 
 def _search(table: pa.Table) -> pa.Table:
-    """Near words of all words of one place in the upper trie, among those stored there."""
-    words = [w.encode("latin-1") for w in table.column("word").to_pylist()]
-    n = table.column("n").to_pylist()
-    stored_here = {w: k for w, k, visits in zip(words, n, table.column("visits").to_pylist(), strict=True) if not visits}
-    trie = CountTrie(list(stored_here))
-    reached: dict[tuple[int, ...], list[bytes]] = {}
+    """Near words of all words that come to some tries, among those stored there."""
+    places: dict[str, list[tuple[bytes, int, bool]]] = {}
+    for place, word, n, visits in zip(*(table.column(c).to_pylist() for c in ("place", "word", "n", "visits")), strict=True):
+        places.setdefault(place, []).append((word.encode("latin-1"), n, visits))
     rows = []
-    for word in words:
-        counts = letter_counts(word)
-        if counts not in reached:
-            reached[counts] = trie.reachable(counts)
-        near = [w for w in reached[counts] if one_edit_apart(word, w)]
-        if near:
-            best = min(near, key=lambda w: (-stored_here[w], w))
-            rows.append((word.decode("latin-1"), len(near), best.decode("latin-1"), stored_here[best]))
+    for place, words in places.items():
+        times = {w: n for w, n, visits in words if not visits}
+        trie = CountTrie(list(times))
+        for word, _, _ in words:
+            near = [w for w in trie.reachable(letter_counts(word)) if one_edit_apart(word, w)]
+            if place.startswith("-"):  # those with the same beginning too were found there
+                near = [w for w in near if w[:END] != word[:END]]
+            if near:
+                best = min(near, key=lambda w: (-times[w], w))
+                rows.append((word.decode("latin-1"), len(near), best.decode("latin-1"), times[best]))
     columns = zip(*rows, strict=True) if rows else ([], [], [], [])
     return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string(), pa.int64()), strict=True)],
                     names=["word", "n_near", "form", "form_n"])
 
 
 def _spread(words: DataFrame, shard: int) -> tuple[DataFrame, int]:
-    """``words`` with their letter counts, and how many levels of the trie are spread over tasks."""
-    letters = "".join(GROUPS)
-    groups = "".join(str(g) * len(group) for g, group in enumerate(GROUPS))
-    # Every letter becomes the number of its group.
-    numbers = F.translate(F.regexp_replace("word", f"[^{letters}]", str(len(GROUPS))), letters, groups)
-    counts = words.withColumn("_groups", numbers).select("word", "n", F.array(*[
-        F.length("_groups") - F.length(F.replace("_groups", F.lit(str(g)), F.lit(""))) for g in range(len(GROUPS))]).alias("counts"))
-    counts = stored(counts, "letter-counts")
-    for levels in range(1, len(GROUPS) + 1):
-        fullest = counts.groupBy(F.slice("counts", 1, levels)).count().agg(F.max("count")).first()[0] or 0
+    """``words`` with their two ends and first letter counts, and how many levels of the tries are spread."""
+    counts = [F.length("word") - F.length(F.replace("word", F.lit(letter), F.lit(""))) for letter in GROUPS[:SPREAD]]
+    ends = F.array(F.concat(F.substring("word", 1, END), F.lit("-")), F.concat(F.lit("-"), F.substring("word", -END, END)))
+    placed = stored(words.select("word", "n", F.explode(ends).alias("end"), F.array(*counts).alias("counts")), "letter-counts")
+    for levels in range(SPREAD + 1):
+        fullest = placed.groupBy("end", F.slice("counts", 1, levels)).count().agg(F.max("count")).first()[0] or 0
         if fullest <= shard:
             break
-    return counts, levels
+    return placed, levels
 
 
 def near_words(words: DataFrame, shard: int = SHARD) -> DataFrame:
     """``word``, ``n_near`` and the most frequent near word (``form``, ``form_n``) of all words that have one."""
-    counts, levels = _spread(words, shard)
-    moves = [(0,) * levels]
+    placed, levels = _spread(words, shard)
+    moves = [[0] * levels]
     for i in range(levels):
-        for step in (1, -1):
-            moves.append(tuple(step * (k == i) for k in range(levels)))
-        moves += [tuple((k == i) - (k == j) for k in range(levels)) for j in range(levels) if j != i]
-    steps = F.array(*[F.array(*map(F.lit, move)) for move in moves])
-    placed = counts.select("word", "n", F.slice("counts", 1, levels).alias("own"), F.explode(steps).alias("step")).select(
-        "word", "n", F.zip_with("own", "step", lambda a, b: a + b).alias("place"),
-        F.exists("step", lambda s: s != 0).alias("visits")).where(~F.exists("place", lambda c: c < 0))
-    found = placed.groupBy("place").applyInArrow(_search, "word string, n_near long, form string, form_n long")
+        moves += [[step * (k == i) for k in range(levels)] for step in (1, -1)]
+        moves += [[(k == i) - (k == j) for k in range(levels)] for j in range(levels) if j != i]
+    steps = F.array(*[F.array(*map(F.lit, move)).cast("array<int>") for move in moves])
+    placed = placed.select("word", "n", "end", F.slice("counts", 1, levels).alias("own"), F.explode(steps).alias("step")).select(
+        "word", "n", "end", F.zip_with("own", "step", lambda a, b: a + b).alias("at"), F.exists("step", lambda s: s != 0).alias("visits"))
+    placed = placed.where(~F.exists("at", lambda c: c < 0)).select("word", "n", "visits", F.concat("end", F.array_join("at", ",")).alias("place"))
+    tasks = 2 * words.count() // shard + 1
+    found = placed.withColumn("task", F.pmod(F.xxhash64("place"), F.lit(tasks))).groupBy("task").applyInArrow(
+        _search, "word string, n_near long, form string, form_n long")
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min(F.struct((-F.col("form_n")).alias("rank"), "form")).alias("best")).select(
         "word", "n_near", F.col("best.form").alias("form"), (-F.col("best.rank")).alias("form_n"))
 
