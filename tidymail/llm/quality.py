@@ -52,12 +52,12 @@ DOUBT = 3.0
 CHANCE = 4.0
 
 _START, _END = "\x02" * (ORDER - 1), "\x03"
-#: Texts and characters looked at at a time.
-_BATCH, _SLAB = 64, 1 << 21
+#: Texts looked at at a time, and their characters: when counting, and, with several numbers for each, when scoring.
+_BATCH, _SLAB, _SCORED = 64, 1 << 21, 1 << 17
 _CHAR = np.uint64(16)
 
 
-def _windows(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _windows(texts: list[str], slab: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Windows of four characters, each one number of 4 x 16 bits, and the text each belongs to.
 
     Every character of a text, and its end, is the last of one window.
@@ -65,8 +65,8 @@ def _windows(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """
     for at, text in enumerate(texts):
         whole = _START + text + _END
-        for start in range(0, len(whole) - ORDER + 1, _SLAB):
-            part = whole[start:start + _SLAB + ORDER - 1]
+        for start in range(0, len(whole) - ORDER + 1, slab):
+            part = whole[start:start + slab + ORDER - 1]
             chars = np.minimum(np.frombuffer(part.encode("utf-32-le", "replace"), np.uint32), 0xFFFF).astype(np.uint64)
             size = len(chars) - ORDER + 1
             code = chars[:size].copy()
@@ -75,14 +75,14 @@ def _windows(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield code, np.full(size, at)
 
 
-def _joined(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _joined(texts: list[str], slab: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The same, with the windows of short texts put together."""
     codes, owners, size = [], [], 0
-    for code, owner in _windows(texts):
+    for code, owner in _windows(texts, slab):
         codes.append(code)
         owners.append(owner)
         size += len(code)
-        if size >= _SLAB:
+        if size >= slab:
             yield np.concatenate(codes), np.concatenate(owners)
             codes, owners, size = [], [], 0
     if codes:
@@ -98,7 +98,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         folds = batch.column("fold").to_numpy()
         for fold in np.unique(folds):
-            for codes, _ in _joined(batch.column("text").filter(pa.array(folds == fold)).to_pylist()):
+            for codes, _ in _joined(batch.column("text").filter(pa.array(folds == fold)).to_pylist(), _SLAB):
                 gram, count = np.unique(codes, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), fold, np.int32)), pa.array(gram.astype(np.int64)),
                                                   pa.array(count)], names=["fold", "gram", "n"])
@@ -251,7 +251,7 @@ def perplexity(docs: DataFrame, model: DataFrame, shard_size: int = SHARD_SIZE)
                     part = batch.slice(at, _BATCH)
                     folds = part.column("fold").to_numpy()
                     total, unseen, size = np.zeros(part.num_rows), np.zeros(part.num_rows), np.zeros(part.num_rows, np.int64)
-                    for codes, owner in _joined(part.column("text").to_pylist()):
+                    for codes, owner in _joined(part.column("text").to_pylist(), _SCORED):
                         if shards > 1:
                             own = _shard_of((codes >> _CHAR & np.uint64(0xFFFFFFFF)).astype(np.int64), shards) == k
                             codes, owner = codes[own], owner[own]
