@@ -105,3 +105,28 @@ def test_clean_text_of_a_language_with_five_trusted_documents_stays(spark):
     trusted = spark.createDataFrame([(r[0],) for r in large[:50] + small[:5]], "doc_id long")
     kept = {r.doc_id: r.kept for r in q.judge(documents(spark, large + small + noise), trusted).collect()}
     assert [i for i, k in kept.items() if not k] == [200]
+
+
+def test_languages_without_trusted_documents_are_not_judged(spark):
+    english = [(i, "the river and the stone of the morning light " * (1 + i % 5), "en") for i in range(40)]
+    others = [(100, "éàçèùb cfgmpqv çàé " * 20, "fr"), (101, "unlike anything $%&*#@!QXZ" * 9, None), (102, "", "fr")]
+    judged = {r.doc_id: r for r in q.judge(documents(spark, english + others), spark.range(30).withColumnRenamed("id", "doc_id")).collect()}
+    assert judged[100].kept and judged[101].kept and not judged[102].kept
+    assert judged[100].highest is None and judged[1].highest is not None
+
+
+def test_very_long_text_matches_the_definition(spark):
+    model = q.train(documents(spark, list(enumerate(TEXTS))))
+    docs = documents(spark, [(1, TEXTS[0] * 40)])
+    whole = q.perplexity(docs, model).first().perplexity
+    assert whole == pytest.approx(_model(TEXTS)(TEXTS[0] * 40), rel=1e-3)
+
+
+def test_registered_columns(spark, tables_001):
+    df = q.document_quality(spark, tables_001)
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema] == [
+        ("doc_id", "bigint"), ("lang", "string"), ("n_chars", "bigint"), ("perplexity", "double"), ("highest", "double"), ("kept", "boolean")]
+    rows = df.collect()
+    texts = spark.read.parquet(f"{tables_001}/documents.parquet")
+    assert sorted(r.doc_id for r in rows) == sorted(r.doc_id for r in texts.select("doc_id").collect())
+    assert sum(r.kept for r in rows) > 0.7 * len(rows)

@@ -275,12 +275,12 @@ def perplexity(docs: DataFrame, model: DataFrame, shard_size: int = SHARD_SIZE)
                          F.explode(F.expr("sequence(1, copies)")).alias("_copy")).drop("_copy")
 
 
-def highest_usual(scored: DataFrame, group: list[str]) -> DataFrame:
-    """Highest perplexity that a long text may have, from the quantiles of ``unseen`` in the given rows."""
+def highest_usual(scored: DataFrame) -> DataFrame:
+    """Highest perplexity that a long text of each language may have, from the quantiles of ``unseen`` in the given rows."""
     low, high = (F.percentile_approx(F.log("unseen"), q, 10_000) for q in USUAL)
     spread = scored.agg((high - low).alias("spread")).first().spread
     doubt = DOUBT * F.lit(spread).cast("double") / F.sqrt(F.count("*"))
-    return scored.groupBy(*group).agg(F.exp(high + MARGIN * (high - low) + doubt).alias("highest"))
+    return scored.groupBy("lang").agg(F.exp(high + MARGIN * (high - low) + doubt).alias("highest"))
 
 
 def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -288,21 +288,19 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     ``trusted`` has the ``doc_id`` of documents to learn from.  Returns one
     row per input row: ``doc_id``, ``lang``, ``text_hash``, ``n_chars``,
-    ``perplexity``, ``highest`` and ``kept``.  Languages without trusted
-    documents, and null, take the bound over all trusted documents.  Texts
-    without a character are rejected.  Without any trusted document the bound
-    is null and all others are kept.
+    ``perplexity``, ``highest`` and ``kept``.  A language without trusted
+    documents can't be judged, nor can a null one: the bound is null there and
+    the documents are kept.  Texts without a character are always rejected.
+    Texts may be of any length.
     """
     # Labels grow with the documents, so they are never broadcast.
     trusted = trusted.select("doc_id").distinct().hint("merge")
     scored = stored(perplexity(docs, train(docs.join(trusted, "doc_id", "left_semi"))), "perplexities")
     usual = stored(scored.where("n_chars > 1").join(trusted, "doc_id", "left_semi"), "trusted-perplexities")
-    overall = highest_usual(usual, []).first().highest
     leeway = F.exp(CHANCE / F.sqrt("n_chars"))
     passes = F.coalesce(F.col("perplexity") <= F.col("highest") * leeway, F.lit(True))
-    by_language = F.broadcast(highest_usual(usual, ["lang"]))  # one row for each language
+    by_language = F.broadcast(highest_usual(usual))  # one row for each language
     return (scored.join(by_language, "lang", "left")
-            .withColumn("highest", F.coalesce("highest", F.lit(overall).cast("double")))
             .select("doc_id", "lang", "text_hash", "n_chars", "perplexity", "highest",
                     ((F.col("n_chars") > 1) & passes).alias("kept")))
 
