@@ -27,7 +27,7 @@ def spark_rows(df) -> list[tuple]:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):

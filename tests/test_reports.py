@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duckdb_rows
 from tidymail.functions.vocabulary import directional_pairs, street_type_pairs
+from tidymail.operators.audit import audit_rules
 from tidymail.operators.normalize import normalize_line, standardize_line
 from tidymail.plans import reports as r
 from tidymail.plans import reports_sql as s
@@ -94,3 +95,10 @@ def test_rule_totals_skip_none_and_sum(spark, tables_01):
     for _, rule, rows in r.rule_totals_by_account(spark, tables_01).collect():
         totals[rule] += rows
     assert "none" not in totals and all(v > 0 for v in totals.values())
+
+
+def test_two_empty_lines_fall_back(spark):
+    """Made-up lines: with nothing to return but the input, even an empty one, the record is marked."""
+    rows = [(1, None, None), (2, "", ""), (3, " ", None), (4, "12 MAIN ST", None)]
+    df = spark.createDataFrame(rows, "id int, line1 string, line2 string")
+    assert {r.id: r.fell_back for r in audit_rules(df, "line1", "line2", ["id"]).collect()} == {1: True, 2: True, 3: True, 4: False}

@@ -33,16 +33,13 @@ def split_fields(line: Column, sep: Column) -> Column:
 def decode_field(field: Column) -> Column:
     """The value of one raw field.
 
-    Enclosing quotes are removed and ``\\"`` becomes ``"``; a quoted empty
-    field is the empty string, an unquoted empty field is null, and all other
-    text (spaces, the word NULL, leading zeros) is kept as typed.
+    Enclosing quotes are removed and ``\\"`` becomes ``"``; an empty field is
+    null, quoted or not, and all other text (spaces, the word NULL, leading
+    zeros) is kept as typed.
     """
     quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return (F.when(field.isNull(), F.lit(None).cast("string"))
-            .when(quoted, F.regexp_replace(inner, r'\\"', '"'))
-            .when(field == "", F.lit(None).cast("string"))
-            .otherwise(field))
+    return F.when(quoted & (F.length(field) > 2), F.regexp_replace(inner, r'\\"', '"')).when(~quoted & (field != ""), field)
 
 
 def decode_fields(fields: Column) -> Column:

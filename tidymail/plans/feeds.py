@@ -30,7 +30,7 @@ from tidymail.functions.delimited import (
     split_fields,
 )
 from tidymail.operators.audit import fell_back
-from tidymail.operators.clean import LEGACY_COLUMNS, pack_lines, unpack_lines
+from tidymail.operators.clean import LEGACY_COLUMNS, clean_addresses, pack_lines, unpack_lines
 from tidymail.operators.rules import cleaning_trace, seal, tc
 from tidymail.sources import delimited
 from tidymail.sources.scratch import new_work_dir
@@ -205,13 +205,12 @@ def quarantine_width_mismatches(spark: SparkSession, tables_dir: str, out: str)
 
 # Cleaning ----------------------------------------------------------------------
 
-def cleaned_rows(spark: SparkSession, tables_dir: str, has_header: bool | None = None,
-                 runnable: list[int] | None = None) -> DataFrame:
-    """Rows of runnable feeds with the bound address fields and the legacy results.
+def bound_rows(spark: SparkSession, tables_dir: str, has_header: bool | None = None,
+               runnable: list[int] | None = None) -> DataFrame:
+    """Rows of runnable feeds with all their fields and the two address lines.
 
-    Also keeps ``values`` (all input fields) and ``fell_back`` for writing and
-    load summaries.  ``runnable`` lists feeds already validated; without it the
-    checks run as part of the plan.
+    ``runnable`` lists feeds already validated; without it the checks run as
+    part of the plan.
     """
     specs = _specs(spark, tables_dir).select("feed_id", "line1_column", "line2_column")
     rows = data_rows(spark, tables_dir).join(specs, "feed_id")
@@ -222,10 +221,26 @@ def cleaned_rows(spark: SparkSession, tables_dir: str, has_header: bool | None =
         rows = rows.where(F.col("feed_id").isin(runnable))
     if has_header is not None:
         rows = rows.where(F.col("has_header") == F.lit(has_header))
-    bound = rows.select(
+    return rows.select(
         "feed_id", "file_name", "line_no", "has_header", "values",
         F.get(F.col("values"), _position(F.col("names"), F.col("line1_column")) - 1).alias("in_line1"),
         F.get(F.col("values"), _position(F.col("names"), F.col("line2_column")) - 1).alias("in_line2"))
+
+
+def cleaned_feed_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of runnable feeds with their cleaned pair of lines."""
+    bound = bound_rows(spark, tables_dir).select("feed_id", "file_name", "line_no", "in_line1", "in_line2")
+    return clean_addresses(bound, "in_line1", "in_line2")
+
+
+def cleaned_rows(spark: SparkSession, tables_dir: str, has_header: bool | None = None,
+                 runnable: list[int] | None = None) -> DataFrame:
+    """Rows of runnable feeds with the bound address fields and the legacy results.
+
+    Also keeps ``values`` (all input fields) and ``fell_back`` for writing and
+    load summaries.
+    """
+    bound = bound_rows(spark, tables_dir, has_header, runnable)
     traced = cleaning_trace(bound, "in_line1", "in_line2")
     packed = pack_lines(tc("out1"), tc("out2"))
     first, second = unpack_lines(packed)

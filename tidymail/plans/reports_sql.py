@@ -31,7 +31,7 @@ _FLAGS = """
     (r10_1 <> r11_1 OR r10_2 <> r11_2) AS dropped,
     (r11_1 <> r12_1 OR r11_2 <> r12_2) AS cut_att,
     (r12_1 <> r13_1 OR r12_2 <> r13_2) AS promoted,
-    (r13_1 <> out1 OR r13_2 <> out2) AS fell_back"""
+    (r13_1 = '' AND r13_2 = '') AS fell_back"""
 
 RULE_LABELS_SQL = CONTACT_STEPS + f"""
 SELECT contact_id, loaded_at, rule_b AS step_b, rule_c AS step_c, {_FLAGS}
@@ -52,7 +52,7 @@ SELECT account_no, rule, count(*) AS rows FROM labels GROUP BY account_no, rule"
 
 FALLBACK_ROWS_SQL = CONTACT_STEPS + """
 SELECT contact_id, loaded_at, account_no, line1, line2 FROM cleaned
-WHERE r13_1 <> out1 OR r13_2 <> out2"""
+WHERE r13_1 = '' AND r13_2 = ''"""
 
 CHANGE_RATE_SQL = CONTACT_STEPS + """
 SELECT account_no, count(*) AS rows,
