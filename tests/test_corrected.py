@@ -37,6 +37,12 @@ CASES = [
     ("123 BROADWAY PO BOX 9", "", "123 BROADWAY", "PO BOX 9"),
     ("PO BOX 9 123 MAIN ST", "", "123 MAIN ST", "PO BOX 9"),
     ("ACME 123 W 5 ST", "", "123 W 5 ST", ""),
+    ("ONE MICROSOFT WAY", "STE 5", "ONE MICROSOFT WAY", "STE 5"),
+    ("ONE MICROSOFT WAY", "PO BOX 5", "ONE MICROSOFT WAY", "PO BOX 5"),
+    ("BLDG 7 123 MAIN ST", "", "BLDG 7 123 MAIN ST", ""),
+    ("5TH FLOOR, 123 MAIN ST", "", "5TH FLOOR, 123 MAIN ST", ""),
+    ("LOT 7 45 HILL RD", "", "LOT 7 45 HILL RD", ""),
+    ("STONE ONEIDA CO 12 OAK AVE", "", "12 OAK AVE", ""),
 ]
 
 

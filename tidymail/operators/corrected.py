@@ -39,8 +39,10 @@ BOX_PATTERN = r"(?i)(?<![\p{L}\p{Nd}_])(P\.?\s*O\.?\s*BOX|POST\s+OFFICE\s+BOX|PO
 ATTENTION_PATTERN = r"(?i)[\s,;]+(ATTN|ATT|ATTENTION)(?![\p{L}\p{Nd}_])[^0-9]*$"
 _END = r"(?![\p{L}\p{Nd}_])"
 BOX_PIECE = BOX_PATTERN + r"[\s#:]*[\p{L}\p{Nd}_-]*"
-UNIT_PIECE = r"(?i)(?:\b(?:APT|APARTMENT|SUITE|STE|UNIT)\b[.\s#]*|#\s*)[0-9]+[A-Z]?" + _END
-HOUSE_NUMBER = r"(?i)[0-9]+[A-Z]?(?:\s*-\s*[0-9]+[A-Z]?)?(?:[\s-]+[0-9]+/[0-9]+)?" + _END
+UNIT_WORDS = "APT|APARTMENT|SUITE|STE|UNIT|BLDG|BUILDING|FLOOR|RM|ROOM|LOT|SPACE|TRLR|TRAILER"
+UNIT_PIECE = (r"(?i)(?:(?:\b(?:" + UNIT_WORDS + r")\b[.\s#]*|#\s*)[0-9]+[A-Z]?|[0-9]+(?:ST|ND|RD|TH)\s+(?:FLOOR|FL))" + _END)
+# A house number may be spelled out (``ONE MAIN PLAZA``).
+HOUSE_NUMBER = r"(?i)(?:ONE|TWO|THREE|FOUR|FIVE|SIX|SEVEN|EIGHT|NINE|TEN)" + _END + r"|(?i)[0-9]+[A-Z]?(?:\s*-\s*[0-9]+[A-Z]?)?(?:[\s-]+[0-9]+/[0-9]+)?" + _END
 CORRECTED_COLUMNS = ("fixed_line1", "fixed_line2")
 
 

@@ -335,14 +335,16 @@ def run_job_sidecar_header(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _read_lines(spark: SparkSession, outputs: list[FeedOutput], folder: str) -> DataFrame:
-    frames = [spark.read.text(delimited._join(o.out, folder)).select(
-        F.lit(o.feed_id).cast("bigint").alias("feed_id"), F.col("value")) for o in outputs]
-    if not frames:
+    """Lines of all feeds' files in one scan; the folder of a file tells its feed."""
+    if not outputs:
         return spark.createDataFrame([], "feed_id bigint, value string")
-    out = frames[0]
-    for more in frames[1:]:
-        out = out.unionByName(more)
-    return out
+    paths = [delimited._join(o.out, folder) for o in outputs]
+    address = spark._jvm.org.apache.hadoop.fs.Path
+    feeds = spark.createDataFrame([(o.feed_id, address(path).toUri().getRawPath()) for o, path in zip(outputs, paths, strict=True)],
+                                  "feed_id bigint, folder string")
+    # A file's address is scheme:path/name or scheme://host/path/name.
+    own = F.regexp_extract("_metadata.file_path", r"^[^:/]+:(?://[^/]*)?(/.*)/[^/]+$", 1)
+    return spark.read.text(paths).select("value", own.alias("folder")).join(feeds, "folder").select("feed_id", "value")
 
 
 def write_data(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -354,10 +356,10 @@ def write_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_header(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The line written under each runnable feed's Header folder."""
-    root = new_work_dir(spark, "feeds-out")
-    run_feeds(spark, tables_dir, root)
-    outputs = runnable_outputs(spark, tables_dir, root)
+    """The line written under each runnable feed's Header folder; the feeds' data isn't needed for it."""
+    outputs = runnable_outputs(spark, tables_dir, new_work_dir(spark, "feeds-out"))
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        list(pool.map(lambda feed: delimited.write_header(spark, feed.columns, feed.out, feed.data_sep), outputs))
     return _read_lines(spark, outputs, "Header").select("feed_id", F.col("value").alias("header_line"))
 
 

@@ -62,3 +62,9 @@ SELECT contact_id, line1, line2, city, state, zip, updated_at, out1 AS clean_lin
 FROM m_cleaned"""
 
 DISTINCT_CHANGES_SQL = "SELECT DISTINCT * FROM contact_changes"
+
+LATE_ARRIVALS_SQL = """
+WITH ev AS (SELECT DISTINCT change_id, contact_id, changed_at, received_at FROM contact_changes)
+SELECT e.change_id, e.contact_id, e.changed_at, e.received_at, max(f.changed_at) AS newest_changed_at
+FROM ev e JOIN ev f ON f.contact_id = e.contact_id AND f.received_at < e.received_at
+GROUP BY ALL HAVING max(f.changed_at) > e.changed_at"""
