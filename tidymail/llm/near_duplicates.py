@@ -80,10 +80,13 @@ def shingles(text: str | None, size: int, hashes: dict) -> np.ndarray:
         return np.empty(0, np.uint64)
     each = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     width = min(size, len(each))
-    out = np.full(len(each) - width + 1, width, np.uint64)
-    for k in range(width):
-        out = _mixed(out + each[k:k + len(out)])
-    return np.unique(out)
+    out = (each[:len(each) - width + 1] + np.uint64(width)) * _PRIME
+    for k in range(1, width):
+        out += each[k:k + len(out)]
+        out *= _PRIME
+        out ^= out >> np.uint64(32)
+    out.sort()
+    return out[np.append(True, out[1:] != out[:-1])]
 
 
 def _distinct_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
