@@ -80,3 +80,16 @@ def test_other_tokenizers(spark, tmp_path, name):
     docs = documents(spark, list(enumerate(texts)))
     got = token_counts.count_tokens(docs, file, str(tmp_path / "cache")).orderBy("doc_id").collect()
     assert [r.n_tokens for r in got] == want
+
+
+def test_texts_of_a_million_blanks_are_counted(spark, tmp_path, library):
+    texts = [" " * 1_000_000 + "end", "word " * 120_000, "short"]
+    got = token_counts.count_tokens(documents(spark, list(enumerate(texts))), BPE_FILE, str(tmp_path / "cache")).collect()
+    assert {r.doc_id: r.n_tokens for r in got} == {i: len(library.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+
+
+def test_registered_token_counts(spark, tables_001):
+    df = token_counts.document_token_counts(spark, tables_001)
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema] == [
+        ("doc_id", "bigint"), ("n_bytes", "bigint"), ("n_tokens", "bigint"), ("over_limit", "boolean")]
+    assert all(r.over_limit == (r.n_tokens > 512) for r in df.collect())

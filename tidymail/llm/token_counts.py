@@ -25,6 +25,8 @@ from tidymail.sources.scratch import new_work_dir
 CACHE_SCHEMA = "content binary, tokenizer string, n_tokens long"
 #: Texts encoded at a time.
 BATCH = 256
+#: Texts with more characters are counted by our own encoder, as tiktoken fails at runs of about a million blanks.
+LONG = 500_000
 
 
 @cache
@@ -48,14 +50,15 @@ def _counter(spec: bytes, kind: str) -> Callable[[list[str]], list[int]]:
 
     own = tiktoken.Encoding("own", pat_str=WORDS, special_tokens=bpe.added, mergeable_ranks={
         s: i for i, s in bpe.strings.items() if i not in bpe.added.values()})
-    return lambda texts: [len(own.encode(t, allowed_special="all")) for t in texts]
+    return lambda texts: [len(own.encode(t, allowed_special="all")) if len(t) <= LONG else len(bpe.encode(t)) // 4 for t in texts]
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str) -> DataFrame:
     """Count the tokens of every text, encoding only texts that ``cache_dir`` lacks.
 
     Returns one row per input row: ``doc_id``, ``n_bytes`` (UTF-8) and
-    ``n_tokens``.  Null counts as the empty text, which has no tokens.
+    ``n_tokens``.  Null counts as the empty text, which has no tokens.  Texts
+    may be of any length.
     ``cache_dir`` need not exist; it grows by the texts counted here.
     """
     spark = docs.sparkSession
