@@ -37,10 +37,10 @@ DOCS = [(1, "before " + " ".join(f"W{i}" for i in range(5, 25)) + " after"), (2,
         (8, "É é short item é here"), (9, "clean text " * 3000), (1, "short item here again"), (None, LONG)]
 
 
-@pytest.mark.parametrize("set_limit", [100_000, 0])
-def test_hits_match_brute_force(spark, set_limit):
+@pytest.mark.parametrize("slots", [dc.SLOTS, 1])
+def test_hits_match_brute_force(spark, slots):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
-    got = dc.find_passages(documents(spark, DOCS), items, set_limit=set_limit).collect()
+    got = dc.find_passages(documents(spark, DOCS), items, slots=slots).collect()
     assert sorted(((r.doc_id, r.n_words, r.n_hit, r.item_ids) for r in got), key=str) == _expected(DOCS, ITEMS)
 
 
