@@ -27,6 +27,12 @@ def test_every_shard_matches_the_mixture(spark):
         assert abs(n - total[source] / 8) <= 2
 
 
+def test_sources_of_one_row_spread_over_all_shards(spark):
+    rows = [(i, "large" if i < 6000 else f"own-{i}", 1, i) for i in range(8000)]
+    small = Counter(r.shard for r in _deal(spark, rows) if r.source != "large")
+    assert len(small) == 8 and all(175 <= n <= 325 for n in small.values())
+
+
 def test_the_seed_decides_the_order(spark):
     rows = [(i, "a", 1, i) for i in range(200)]
     place = [{r.doc_id: (r.shard, r.slot) for r in _deal(spark, rows, seed=s)} for s in (1, 1, 2)]

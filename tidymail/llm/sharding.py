@@ -3,7 +3,9 @@
 Rows are shuffled within each source by a seeded hash and ranked; the rank
 divided by the size of the source is a row's place between 0 and 1.  In the
 order of these places every stretch holds all sources in proportion, so the
-order is cut into shards of equal row counts.
+order is cut into shards of equal row counts.  Each source starts at a seeded
+offset of its own, a fraction of a rank, so that many sources of one or two
+rows spread over all shards instead of meeting at the same few places.
 
 Both rankings work on small buckets: rows are counted per bucket, running
 totals give where each bucket begins, and only rows of one bucket are sorted
@@ -49,7 +51,8 @@ def interleave(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         "_mix": F.xxhash64(F.lit(seed), "doc_id", "text_crc32", "size")})
     rows = _ranked(rows, ["_source"], F.shiftrightunsigned("_mix", 52), ["_mix", "doc_id", "text_crc32", "size"],
                    "_rank", "_source_rows")
-    rows = rows.withColumn("_place", (F.col("_rank") + 0.5) / F.col("_source_rows"))
+    offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_source"), 11) / F.lit(float(1 << 53))
+    rows = rows.withColumn("_place", (F.col("_rank") + offset) / F.col("_source_rows"))
     rows = rows.withColumn("_all", F.lit(0))
     rows = _ranked(rows, ["_all"], F.floor(F.col("_place") * BUCKETS), ["_place", "_mix", "_source", "doc_id"],
                    "_position", "_total")
