@@ -101,10 +101,9 @@ def polynomial_fingerprint(texts: pa.Array) -> pa.Array:
     return pa.array((prints[:, 0] << np.uint64(31) | prints[:, 1]).astype(np.int64))
 
 
-def _colliding(docs: DataFrame, groups: DataFrame) -> DataFrame:
+def _colliding(printed: DataFrame) -> DataFrame:
     """The (n_bytes, print) pairs that more than one text has."""
-    suspects = docs.join(groups.select("n_bytes", "print").hint("merge"), ["n_bytes", "print"], "left_semi")
-    pieces = suspects.select("n_bytes", "print", F.expr(
+    pieces = printed.select("n_bytes", "print", F.expr(
         f"posexplode(transform(sequence(0, greatest(n_bytes - 1, 0) div {PIECE}),"
         f" i -> substring(cast(text as binary), cast(i * {PIECE} + 1 as int), {PIECE})))").alias("piece_no", "piece"))
     return (pieces.distinct().groupBy("n_bytes", "print", "piece_no").count().where("count > 1")
@@ -130,7 +129,7 @@ def mark_copies(docs: DataFrame, fingerprint: Callable[[Column], Column] = polyn
     best = F.max(F.struct("doc_id", "row_no")).alias("best")
     size = F.count(F.lit(1)).alias("group_size")
     groups = stored(rows.groupBy("n_bytes", "print").agg(best, size).where("group_size > 1"), "copy-groups")
-    colliding = stored(_colliding(printed, groups), "colliding-fingerprints")
+    colliding = stored(_colliding(printed), "colliding-fingerprints")
     keys = ["n_bytes", "print"]
     if not colliding.isEmpty():
         # Different texts share a fingerprint: the texts themselves tell these groups apart.
