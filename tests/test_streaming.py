@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import spark_rows
-from tidymail.operators.history import base_state, event_state, live_rows, merge_state
+from tidymail.operators.address_table import AddressTable
+from tidymail.operators.history import base_state, event_state, live_rows
 from tidymail.plans import contacts, reports, versions
 from tidymail.streaming import changes as sc
 from tidymail.streaming import contacts as st
@@ -63,47 +64,43 @@ def test_restart_neither_loses_nor_repeats(spark, tables_01):
 def test_upsert_replay_and_late_batches(spark, tables_01):
     work = tempfile.mkdtemp(prefix="tidymail-upsert-")
     changes = spark.read.parquet(f"{tables_01}/contact_changes.parquet")
-    target = sc.MergedTable(spark, f"{work}/target")
-    target.write_snapshot(base_state(spark.read.parquet(f"{tables_01}/mail_contacts.parquet")), 0)
-    # Batches in reverse arrival order, one replayed twice, with compaction in between.
-    parts = changes.randomSplit([1.0] * 4, seed=11)
-    for batch_id, part in enumerate(reversed(parts)):
-        events = merge_state(event_state(part.dropDuplicates(["change_id"])))
-        target.append_batch(events, batch_id)
-        if batch_id == 1:
-            target.append_batch(events, batch_id)
-            target.write_snapshot(target.state(before=2), 2)
-    got = versions.with_clean_lines(live_rows(target.state()))
+    target = AddressTable(spark, f"{work}/target", parts=4, max_layers=2)
+    target.commit(base_state(spark.read.parquet(f"{tables_01}/mail_contacts.parquet")), 0)
+    # Batches in reverse arrival order, one replayed twice; parts are merged in between.
+    for number, part in enumerate(reversed(changes.randomSplit([1.0] * 4, seed=11)), 1):
+        target.commit(event_state(part), number)
+        if number == 2:
+            target.commit(event_state(part), number)
+    got = versions.with_clean_lines(live_rows(AddressTable(spark, f"{work}/target").state()))
     assert Counter(spark_rows(got)) == Counter(spark_rows(versions.upsert_cleaned_contacts(spark, tables_01)))
 
 
-def test_replay_after_a_committed_snapshot(spark, tables_01, monkeypatch):
+def test_restart_after_a_committed_batch(spark, tables_01, monkeypatch):
     work = tempfile.mkdtemp(prefix="tidymail-upsert-")
     changes = spark.read.parquet(f"{tables_01}/contact_changes.parquet")
-    target = sc.MergedTable(spark, f"{work}/target")
-    target.write_snapshot(base_state(spark.read.parquet(f"{tables_01}/mail_contacts.parquet")), 0)
+    target = AddressTable(spark, f"{work}/target")
+    target.commit(base_state(spark.read.parquet(f"{tables_01}/mail_contacts.parquet")), 0)
     changes.write.parquet(f"{work}/in")
     source = spark.readStream.schema(changes.schema).parquet(f"{work}/in")
-    committed = target.write_snapshot
 
-    def stop_after_commit(state, number):
-        committed(state, number)
+    def stop(keep):
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(target, "write_snapshot", stop_after_commit)
+    monkeypatch.setattr(target, "expire", stop)
     with pytest.raises(StreamingQueryException):
-        sc.start_upsert_stream(spark, source, target, f"{work}/ck", compact_every=1).awaitTermination()
-    monkeypatch.undo()
-    sc.start_upsert_stream(spark, source, target, f"{work}/ck", compact_every=1).awaitTermination()
-    got = versions.with_clean_lines(live_rows(target.state()))
+        sc.start_upsert_stream(source, target, f"{work}/ck").awaitTermination()
+    restarted = AddressTable(spark, f"{work}/target")
+    assert restarted.versions() == [0, 1]
+    sc.start_upsert_stream(source, restarted, f"{work}/ck").awaitTermination()
+    assert restarted.versions() == [0, 1]
+    got = versions.with_clean_lines(live_rows(restarted.state()))
     assert Counter(spark_rows(got)) == Counter(spark_rows(versions.upsert_cleaned_contacts(spark, tables_01)))
 
 
-def test_unreadable_commits_are_an_error(spark, tmp_path):
-    target = sc.MergedTable(spark, "nosuchstore://somewhere")
+def test_unreadable_versions_are_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="nosuchstore"):
-        target.snapshots()
-    assert sc.MergedTable(spark, str(tmp_path)).snapshots() == []
+        AddressTable(spark, "nosuchstore://somewhere").versions()
+    assert AddressTable(spark, str(tmp_path)).versions() == []
 
 
 def test_dedupe_restart_with_resent_copies(spark, tables_01):

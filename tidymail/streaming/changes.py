@@ -4,33 +4,24 @@ De-duplication keeps each change_id in state only until the watermark on
 received_at passes it, so the remembered keys stay bounded however long the
 stream runs.
 
-The upsert keeps a keyed target table as a snapshot plus a log of merged
-micro-batches.  Each batch writes its de-duplicated events to its own log
-folder, named by batch id, so a batch replayed after a restart finds its folder
-committed and no event is applied twice or lost; the work per batch is the
-size of the batch, not of the table.  The current table merges the latest
-snapshot with the later log folders using the order-independent register of
-``operators.history`` (latest change time, then change id, wins; deletes are
-tombstones), so a late, older event never overwrites a newer one.  Every
-``compact_every`` batches the merged state is written as a new snapshot.
+The upsert merges each micro-batch into a table that is split by contact: a
+batch writes only its own events, on the parts they belong to, as version
+batch id + 1.  A batch replayed after a restart finds its version committed,
+so no event is applied twice or lost, and a late, older event never overwrites
+a newer one.  Versions that are no longer needed are removed on the way.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tidymail.operators.history import base_state, event_state, live_rows, merge_state
+from tidymail.operators.address_table import AddressTable
+from tidymail.operators.history import base_state, event_state, live_rows
 from tidymail.plans.versions import with_clean_lines
 from tidymail.sources.scratch import new_work_dir
 from tidymail.sources.tables import read_table
 from tidymail.streaming.sources import read_table_stream
 
-SNAPSHOT_DIR = re.compile(r"snapshot=(\d+)")
-BATCH_DIR = re.compile(r"log/batch=(\d+)")
-
 
 def dedupe_changes(changes: DataFrame, delay: str = "1 day") -> DataFrame:
     """Drop resent copies of change events (same change_id) from a stream."""
@@ -44,83 +35,12 @@ def start_dedupe_stream(source: DataFrame, sink: str, checkpoint: str, available
     return writer.start(sink)
 
 
-class MergedTable:
-    """A keyed table kept as Parquet snapshots plus a log of merged batches.
-
-    ``root/snapshot=<n>`` holds the merged state of every batch before n
-    (snapshot 0 is the starting table); ``root/log/batch=<n>`` holds the
-    events of batch n.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _commit(self, name: str) -> None:
-        """Record that folder ``name`` is complete (written after its data)."""
-        marker = self.spark.createDataFrame([(name,)], "value string").coalesce(1)
-        marker.write.mode("overwrite").text(f"{self.root}/commits/{name.replace('/', '_')}")
-
-    def _committed(self, pattern: re.Pattern) -> list[int]:
-        """Numbers of the complete folders whose name matches ``pattern``."""
-        try:
-            names = (self.spark.read.option("recursiveFileLookup", "true")
-                     .text(f"{self.root}/commits").collect())
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []  # nothing has been committed yet
-        found = {int(m.group(1)) for row in names if (m := pattern.fullmatch(row.value))}
-        return sorted(found)
-
-    def snapshots(self) -> list[int]:
-        return self._committed(SNAPSHOT_DIR)
-
-    def write_snapshot(self, state: DataFrame, number: int) -> None:
-        """Write a snapshot, unless a stopped run has committed it already; readers may be using it."""
-        if number in self.snapshots():
-            return
-        state.write.mode("overwrite").parquet(f"{self.root}/snapshot={number}")
-        self._commit(f"snapshot={number}")
-
-    def append_batch(self, events: DataFrame, batch_id: int) -> None:
-        """Write a batch's events, unless a stopped run has committed them already."""
-        if batch_id in self._committed(BATCH_DIR):
-            return
-        events.write.mode("overwrite").parquet(f"{self.root}/log/batch={batch_id}")
-        self._commit(f"log/batch={batch_id}")
-
-    def state(self, before: int | None = None) -> DataFrame:
-        """Merged register state of the latest snapshot and the log after it.
-
-        ``before`` leaves out later batches and reads only earlier snapshots,
-        so a snapshot is never made from itself.
-        """
-        snaps = self.snapshots()
-        if before is not None:
-            snaps = [n for n in snaps if n < before]
-        latest = snaps[-1]
-        snapshot = self.spark.read.parquet(f"{self.root}/snapshot={latest}")
-        logged = [n for n in self._committed(BATCH_DIR)
-                  if n >= latest and (before is None or n < before)]
-        if not logged:
-            return snapshot
-        paths = [f"{self.root}/log/batch={n}" for n in logged]
-        log = self.spark.read.schema(snapshot.schema).parquet(*paths)
-        return merge_state(snapshot, log)
-
-
-def start_upsert_stream(spark: SparkSession, changes: DataFrame, target: MergedTable,
-                        checkpoint: str, available_now: bool = True, compact_every: int = 10):
-    """Merge each micro-batch of change events into ``target``.
-
-    Snapshot 0 must hold the starting state.
-    """
+def start_upsert_stream(changes: DataFrame, target: AddressTable, checkpoint: str,
+                        available_now: bool = True, keep_versions: int = 3):
+    """Merge each micro-batch of change events into ``target``, whose version 0 must hold the starting state."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        events = merge_state(event_state(batch.dropDuplicates(["change_id"])))
-        target.append_batch(events, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            target.write_snapshot(target.state(before=batch_id + 1), batch_id + 1)
+        target.commit(event_state(batch), batch_id + 1)
+        target.expire(keep_versions)
 
     writer = changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -139,10 +59,8 @@ def stream_dedupe_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_upsert_cleaned_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current cleaned addresses after streaming every change event into the table."""
     work = new_work_dir(spark, "stream-upsert")
-    target = MergedTable(spark, f"{work}/target")
-    if not target.snapshots():
-        target.write_snapshot(base_state(read_table(spark, tables_dir, "mail_contacts")), 0)
-    query = start_upsert_stream(spark, read_table_stream(spark, tables_dir, "contact_changes"),
-                                target, f"{work}/checkpoint")
+    target = AddressTable(spark, f"{work}/target")
+    target.commit(base_state(read_table(spark, tables_dir, "mail_contacts")), 0)
+    query = start_upsert_stream(read_table_stream(spark, tables_dir, "contact_changes"), target, f"{work}/checkpoint")
     query.awaitTermination()
     return with_clean_lines(live_rows(target.state()))
