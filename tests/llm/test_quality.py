@@ -47,12 +47,18 @@ def _model(texts):
     return perplexity
 
 
-@pytest.mark.parametrize("shard_size", [q.SHARD_SIZE, 40])
-def test_perplexities_match_the_definition(spark, shard_size):
-    model = q.train(documents(spark, list(enumerate(TEXTS))))
+def _trained(spark):
+    docs = documents(spark, list(enumerate(TEXTS)))
+    return q.train(q.packed(docs), docs)
+
+
+@pytest.mark.parametrize("block_size", [q.BLOCK_SIZE, 100])
+def test_perplexities_match_the_definition(spark, monkeypatch, block_size):
+    monkeypatch.setattr(q, "BLOCK_SIZE", block_size)
+    model = _trained(spark)
     asked = [*TEXTS, "the cat sat on the dog", "zzz é漢🎉", "the cat sat on the mat"]
     docs = documents(spark, [(i % 7, t, None if i == 2 else "en") for i, t in enumerate(asked)] + [(1, TEXTS[1])])
-    got = sorted((r.doc_id, r.perplexity) for r in q.perplexity(docs, model, shard_size).collect())
+    got = sorted((r.doc_id, r.perplexity) for r in q.perplexity(q.packed(docs), model).collect())
     expected = _model(TEXTS)
     want = sorted([*((i % 7, expected(t)) for i, t in enumerate(asked)), (1, expected(TEXTS[1]))])
     assert [i for i, _ in got] == [i for i, _ in want]
@@ -78,7 +84,7 @@ def test_empty_tables(spark):
 
 
 def test_no_part_of_the_model_passes_through_the_driver(spark, monkeypatch):
-    model, docs = q.train(documents(spark, list(enumerate(TEXTS)))), documents(spark, [(1, TEXTS[0])])
+    model, blocks = _trained(spark), q.packed(documents(spark, [(1, TEXTS[0])]))
 
     def fail(*_):
         raise AssertionError("rows of the model came to the driver")
@@ -86,9 +92,10 @@ def test_no_part_of_the_model_passes_through_the_driver(spark, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(type(model), "collect", fail)
         patch.setattr(type(spark.sparkContext), "broadcast", fail)
-        scored = q.perplexity(docs, model, 40)
+        scored = q.perplexity(blocks, model)
     plan = scored._jdf.queryExecution().executedPlan().toString()
-    assert "CartesianProduct" in plan and "Broadcast" not in plan
+    assert not any(word in plan for word in ("CartesianProduct", "NestedLoop", "Broadcast"))
+    assert "Bucketed: true" in plan
     assert scored.count() == 1
 
 
@@ -116,9 +123,8 @@ def test_languages_without_trusted_documents_are_not_judged(spark):
 
 
 def test_very_long_text_matches_the_definition(spark):
-    model = q.train(documents(spark, list(enumerate(TEXTS))))
     docs = documents(spark, [(1, TEXTS[0] * 40)])
-    whole = q.perplexity(docs, model).first().perplexity
+    whole = q.perplexity(q.packed(docs), _trained(spark)).first().perplexity
     assert whole == pytest.approx(_model(TEXTS)(TEXTS[0] * 40), rel=1e-3)
 
 

@@ -5,12 +5,12 @@ characters.  Counting is a distributed aggregation over all trusted text, and
 each order's probabilities come from joins of its counts, hashed by sequence,
 with those of the order below.
 
-Documents are scored shard by shard: the two characters before the predicted
-one decide the shard, so each shard holds everything a prediction needs, and
-the log probabilities of all shards add up.  The number of shards follows from
-the size of the model, so what a task holds is bounded however much text there
-is.  Tasks read the shards from the shared working folder, each packed into
-one row; no part of the model passes through the driver.
+Documents are scored by joins as well.  Their texts are packed into blocks,
+stored split by block.  The distinct sequences of all blocks meet the model in
+joins spread over the cluster by hashed sequence, and the probabilities go back
+to the blocks that asked for them, where they are summed per document.  Only
+sequences and probabilities are shuffled, never texts, and the work grows with
+the texts alone; no part of the model passes through the driver.
 
 A document is rejected when its perplexity lies well above the usual range of
 trusted documents in its language, as given by their quantiles.  A model finds
@@ -24,23 +24,23 @@ get more leeway.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidymail.llm.tables import load, stored, text_hash, without
+from tidymail.llm.tables import load, stored, stored_by, text_hash, without
 
 ORDER = 4
 #: Parts of the trusted texts that are left out in turn.  Equal texts are in the same one.
 FOLDS = 5
-#: Sequences and contexts that a shard of the model holds on average (13 bytes each).
-SHARD_SIZE = 2_000_000
-#: Characters of text that meet a shard at a time.
-BLOCK_SIZE = 1 << 23
+#: Bytes of text in a block, unless a single text has more; every row counts for some bytes itself.
+BLOCK_SIZE, ROW_SIZE = 1 << 25, 64
 #: Quantiles of trusted log perplexities that span their usual range, and how
 #: many times that range a document may lie above it.
 USUAL = (0.05, 0.95)
@@ -94,14 +94,49 @@ def _fold(text: Column) -> Column:
     return (F.pmod(text_hash(text), F.lit(FOLDS)) + 1).cast("int")
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows put together into numbered blocks of bounded size, with their ids beside the packed rows."""
+    number = TaskContext.get().partitionId() << 32
+    codec = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
     for batch in batches:
-        folds = batch.column("fold").to_numpy()
-        for fold in np.unique(folds):
-            for codes, _ in _joined(batch.column("text").filter(pa.array(folds == fold)).to_pylist(), _SLAB):
-                gram, count = np.unique(codes, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), fold, np.int32)), pa.array(gram.astype(np.int64)),
-                                                  pa.array(count)], names=["fold", "gram", "n"])
+        ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64) + ROW_SIZE)
+        cuts = [0, *(np.flatnonzero(np.diff(ends // BLOCK_SIZE)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                part, sink = batch.slice(start, end - start), pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=codec) as out:
+                    out.write_batch(part)
+                ids = pa.ListArray.from_arrays([0, end - start], pa.concat_arrays([part.column("doc_id")]))
+                yield pa.RecordBatch.from_arrays([pa.array([number]), ids, pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                                                 names=["block", "ids", "rows"])
+                number += 1
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Documents in blocks, stored split by block, so that a join by block leaves the texts where they are.
+
+    Returns ``block``, ``ids`` (the ``doc_id`` of each row) and ``rows``.
+    """
+    texts = docs.select("doc_id", "lang", text_hash(F.col("text")).alias("text_hash"), _fold(F.col("text")).alias("fold"),
+                        F.coalesce("text", F.lit("")).alias("text"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return stored_by(texts.mapInArrow(_blocks, f"block long, ids array<{id_type}>, rows binary"), "block", "text-blocks")
+
+
+def _unpacked(block: pa.Table) -> pa.Table:
+    return pa.ipc.open_stream(block["rows"][0].as_buffer()).read_all()
+
+
+def _count(block: pa.Table, chosen: pa.Table) -> pa.Table:
+    """How often each sequence occurs in the chosen rows of a block, by fold."""
+    rows = _unpacked(block).take(chosen["at"])
+    folds, found = rows["fold"].to_numpy(), [(np.empty(0, np.int32), np.empty(0, np.uint64), np.empty(0, np.int64))]
+    for fold in np.unique(folds):
+        for codes, _ in _joined(rows["text"].filter(pa.array(folds == fold)).to_pylist(), _SLAB):
+            gram, count = np.unique(codes, return_counts=True)
+            found.append((np.full(len(gram), fold, np.int32), gram, count))
+    fold, gram, count = map(np.concatenate, zip(*found))
+    return pa.table({"fold": fold, "gram": gram.view(np.int64), "n": count})
 
 
 def _discounts(counts: DataFrame) -> Column:
@@ -121,15 +156,20 @@ def _estimates(n1: int, n2: int, n3: int, n4: int) -> list[float]:
     return [min(max(d, 0.01), k + 0.99) for k, d in enumerate(estimates)]
 
 
-def train(texts: DataFrame) -> DataFrame:
-    """Models of the column ``text``: log probabilities of sequences and weights of their contexts.
+def train(blocks: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Models of the packed documents whose ``doc_id`` is in ``trusted``.
 
-    Returns ``without`` (the fold that the model has not seen, 0 for the model
-    of all texts), ``size`` (characters), ``gram`` (the characters as one number),
-    ``context`` (true for a context, whose value is the log of the weight that
-    shorter sequences get after it) and ``value``.
+    Returns log probabilities of sequences and weights of their contexts:
+    ``size`` (characters), ``gram`` (the characters as one number), ``context``
+    (true for a context, whose value is the log of the weight that shorter
+    sequences get after it) and ``values``, one for each model: the first has
+    seen all texts, each other one all but a fold.  A value is null where the
+    model does not know the sequence.
     """
-    found = texts.select(_fold(F.col("text")).alias("fold"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+    # Trusted documents grow with the corpus, so they are never broadcast.
+    chosen = (blocks.select(F.col("block").alias("home"), F.posexplode("ids").alias("at", "doc_id"))
+              .join(trusted.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").select("home", "at"))
+    found = blocks.select("block", "rows").groupBy("block").cogroup(chosen.groupBy("home")).applyInArrow(
         _count, "fold int, gram long, n long")
     sums = found.groupBy("gram").agg(*[F.sum(F.when(F.col("fold") != k, F.col("n")).otherwise(0)).alias(f"n{k}")
                                        for k in range(FOLDS + 1)])
@@ -157,122 +197,86 @@ def train(texts: DataFrame) -> DataFrame:
             contexts.select("without", F.lit(size - 1).alias("size"), F.col("before").alias("gram"), F.lit(True).alias("context"),
                             F.log("rest").alias("value")))
         known = part if known is None else known.unionByName(part)
-    return stored(known, "language-model")
-
+    values = F.array(*[F.max(F.when(F.col("without") == k, F.col("value"))) for k in range(FOLDS + 1)])
+    return stored(known.groupBy("size", "context", "gram").agg(values.alias("values")), "language-model")
 
-def _pack(rows: pa.Table) -> pa.Table:
-    """One row with a shard's tables: kinds, sequences in order within each kind, and values."""
-    kind, gram = rows["kind"].to_numpy().astype(np.int8), rows["gram"].to_numpy().view(np.uint64)
-    order = np.lexsort((gram, kind))
-    columns = kind[order], gram[order], rows["value"].to_numpy().astype(np.float32)[order]
-    packed = [pa.array([c.tobytes()], pa.binary()) for c in columns]
-    return pa.Table.from_arrays([rows["shard"].slice(0, 1), *packed], names=["shard", "kinds", "grams", "values"])
 
+def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct sequences of each block."""
+    for one in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+        rows, grams = _unpacked(pa.table(one)), np.empty(0, np.uint64)
+        for codes, _ in _joined_rows(rows, _SLAB):
+            grams = np.union1d(grams, codes)
+        for at in range(0, len(grams), _SLAB):
+            part = grams[at:at + _SLAB].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), one["block"][0].as_py())), pa.array(part)],
+                                             names=["block", "gram"])
 
-def _shards(model: DataFrame, shards: int) -> DataFrame:
-    """The model dealt into packed shards, one row each, also where a shard is empty."""
-    before = F.when(F.col("context"), F.col("gram")).otherwise(F.shiftrightunsigned("gram", 16))
-    own = F.array(_shard_of(before.bitwiseAND(0xFFFFFFFF), shards, F.shiftrightunsigned).cast("int"))
-    # Predictions from one character or none are needed in every shard.
-    everywhere = F.expr(f"sequence(0, {shards - 1})")
-    short = F.col("size") <= F.when(F.col("context"), 1).otherwise(2)
-    rows = model.select(F.explode(F.when(short, everywhere).otherwise(own)).alias("shard"),
-                        (F.col("without") * 10 + F.col("size") * 2 + F.col("context").cast("int")).alias("kind"), "gram", "value")
-    empty = model.sparkSession.range(shards).selectExpr("int(id) shard", "-1 kind", "0L gram", "0D value")
-    return stored(rows.unionByName(empty).groupBy("shard").applyInArrow(
-        _pack, "shard int, kinds binary, grams binary, values binary"), "model-shards")
 
+def _joined_rows(rows: pa.Table, slab: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Windows of all texts, each with its row; few texts are unpacked at a time."""
+    for at in range(0, rows.num_rows, _BATCH):
+        for codes, owner in _joined(rows["text"].slice(at, _BATCH).to_pylist(), slab):
+            yield codes, owner + at
 
-def _shard_of(before, shards: int, shift=np.right_shift):
-    """Shard of a prediction by the two characters before it, for columns and arrays alike."""
-    return (shift(before, 16) * 31 + before) % shards
 
+def log_probabilities(grams: DataFrame, model: DataFrame) -> DataFrame:
+    """Of the last character of each sequence, given those before it, by each model.
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows put together into blocks of bounded size, each one value."""
-    for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64))
-        cuts = [0, *(np.flatnonzero(np.diff(ends // BLOCK_SIZE)) + 1).tolist(), batch.num_rows]
-        for start, end in zip(cuts, cuts[1:]):
-            if end > start:
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                    out.write_batch(batch.slice(start, end - start))
-                yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block"])
-
-
-class Shard:
-    """The part of a model that predicts what follows some characters."""
-
-    def __init__(self, kinds: bytes, grams: bytes, values: bytes):
-        kind, gram, value = np.frombuffer(kinds, np.int8), np.frombuffer(grams, np.uint64), np.frombuffer(values, np.float32)
-        found, start = np.unique(kind, return_index=True)
-        self.tables = {k: (gram[a:b], value[a:b])
-                       for k, a, b in zip(found.tolist(), start, [*start[1:], len(kind)])}
-
-    def _find(self, without: int, size: int, context: bool, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Values of the sequences, and which are known."""
-        keys, values = self.tables.get(without * 10 + size * 2 + context, (np.zeros(1, np.uint64) - np.uint64(1), np.zeros(1, np.float32)))
-        at = np.minimum(np.searchsorted(keys, gram), len(keys) - 1)
-        return values[at], keys[at] == gram
-
-    def log_probability(self, gram: np.ndarray, without: int = 0, size: int = ORDER) -> np.ndarray:
-        """Of the last character of each sequence, given those before it, by the model without a fold."""
-        if size == 0:
-            return np.full(len(gram), -np.log(0x10000), np.float32)
-        value, known = self._find(without, size, False, gram)
-        if not known.all():
-            rest = gram[~known]
-            weight, follows = self._find(without, size - 1, True, rest >> _CHAR)
-            value[~known] = np.where(follows, weight, 0) + self.log_probability(
-                rest & np.uint64((1 << 16 * (size - 1)) - 1), without, size - 1)
-        return value
-
-
-def perplexity(docs: DataFrame, model: DataFrame, shard_size: int = SHARD_SIZE) -> DataFrame:
-    """Perplexity per character of every whole text.
-
-    Returns one row per input row: ``doc_id``, ``lang``, ``text_hash``,
+    ``grams`` has distinct sequences in ``gram``; ``values`` is added.  A
+    sequence that a model does not know gets the value of the sequence without
+    its first character, weighted by its context.  At most 65,536 sequences
+    share a context or a shorter sequence, so no key is hot.
+    """
+    below = None
+    for size in range(1, ORDER + 1):
+        asked = grams if size == ORDER else grams.select(F.col("gram").bitwiseAND((1 << 16 * size) - 1).alias("gram")).distinct()
+        own = model.where(~F.col("context") & (F.col("size") == size)).select("gram", F.col("values").alias("own"))
+        rest = model.where(F.col("context") & (F.col("size") == size - 1)).select(F.col("gram").alias("before"), F.col("values").alias("rest"))
+        rows = (asked.join(own.hint("merge"), "gram", "left").withColumn("before", F.shiftrightunsigned("gram", 16))
+                .join(rest.hint("merge"), "before", "left"))
+        if size == 1:
+            rows = rows.withColumn("less", F.array_repeat(F.lit(-math.log(0x10000)), FOLDS + 1))
+        else:
+            rows = rows.withColumn("shorter", F.col("gram").bitwiseAND((1 << 16 * (size - 1)) - 1)).join(below.hint("merge"), "shorter")
+        value = [F.coalesce(F.get("own", F.lit(k)), F.coalesce(F.get("rest", F.lit(k)), F.lit(0.0)) + F.get("less", F.lit(k)))
+                 for k in range(FOLDS + 1)]
+        rows = rows.select("gram", F.array(*value).alias("values"))
+        below = rows.select(F.col("gram").alias("shorter"), F.col("values").alias("less"))
+    return rows
+
+
+def _score(block: pa.Table, known: pa.Table) -> pa.Table:
+    """Sums of log probabilities for each row of a block."""
+    rows, grams = _unpacked(block), known["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    grams, values = grams[order], np.column_stack([known[f"v{k}"].to_numpy()[order] for k in range(FOLDS + 1)])
+    folds = rows["fold"].to_numpy()
+    total, unseen, size = np.zeros(len(folds)), np.zeros(len(folds)), np.zeros(len(folds), np.int64)
+    for codes, owner in _joined_rows(rows, _SCORED):
+        first, last, at = owner[0], owner[-1] + 1, np.searchsorted(grams, codes)
+        total[first:last] += np.bincount(owner - first, values[at, 0])
+        unseen[first:last] += np.bincount(owner - first, values[at, folds[owner]])
+        size[first:last] += np.bincount(owner - first)
+    return rows.select(["doc_id", "lang", "text_hash"]).append_column("n_chars", pa.array(size)).append_column(
+        "perplexity", pa.array(np.exp(-total / size))).append_column("unseen", pa.array(np.exp(-unseen / size)))
+
+
+def perplexity(blocks: DataFrame, model: DataFrame) -> DataFrame:
+    """Perplexity per character of every whole text in packed documents.
+
+    Returns one row per document: ``doc_id``, ``lang``, ``text_hash``,
     ``n_chars`` (with the end of the text), ``perplexity``, and ``unseen``, the
     perplexity under the model without the text's fold.  A null text counts as
     empty.
     """
-    shards = max(1, -(-model.count() // shard_size))
-    texts = docs.select("doc_id", "lang", text_hash(F.col("text")).alias("text_hash"), _fold(F.col("text")).alias("fold"),
-                        F.coalesce("text", F.lit("")).alias("text"))
-    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in texts.schema.fields[:3])
-
-    def score(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pair in (batch.slice(i, 1) for batch in pairs for i in range(batch.num_rows)):
-            k, *tables, block = (pair.column(name)[0].as_py() for name in ("shard", "kinds", "grams", "values", "block"))
-            shard = Shard(*tables)
-            for batch in pa.ipc.open_stream(block):
-                for at in range(0, batch.num_rows, _BATCH):
-                    part = batch.slice(at, _BATCH)
-                    folds = part.column("fold").to_numpy()
-                    total, unseen, size = np.zeros(part.num_rows), np.zeros(part.num_rows), np.zeros(part.num_rows, np.int64)
-                    for codes, owner in _joined(part.column("text").to_pylist(), _SCORED):
-                        if shards > 1:
-                            own = _shard_of((codes >> _CHAR & np.uint64(0xFFFFFFFF)).astype(np.int64), shards) == k
-                            codes, owner = codes[own], owner[own]
-                        total += np.bincount(owner, shard.log_probability(codes), part.num_rows)
-                        for fold in np.unique(folds):
-                            own = folds[owner] == fold
-                            unseen += np.bincount(owner[own], shard.log_probability(codes[own], int(fold)), part.num_rows)
-                        size += np.bincount(owner, minlength=part.num_rows)
-                    yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(total), pa.array(unseen), pa.array(size)],
-                                                     names=["doc_id", "lang", "text_hash", "total", "unseen", "n_chars"])
-
-    # Every block of texts meets every shard, without a shuffle and without a broadcast.
-    pairs = texts.mapInArrow(_blocks, "block binary").crossJoin(_shards(model, shards).hint("shuffle_replicate_nl"))
-    parts = pairs.mapInArrow(score, f"{kinds}, total double, unseen double, n_chars long")
-    # Repeated rows fall together here and are dealt out again.
-    summed = parts.groupBy("doc_id", "lang", "text_hash").agg(
-        F.sum("total").alias("total"), F.sum("unseen").alias("unseen"), F.sum("n_chars").alias("chars"), (F.count("*") / shards).cast("int").alias("copies"))
-    return summed.select("doc_id", "lang", "text_hash", (F.col("chars") / F.col("copies")).cast("long").alias("n_chars"),
-                         F.exp(-F.col("total") / F.col("chars")).alias("perplexity"),
-                         F.exp(-F.col("unseen") / F.col("chars")).alias("unseen"),
-                         F.explode(F.expr("sequence(1, copies)")).alias("_copy")).drop("_copy")
+    asked = stored(blocks.select("block", "rows").mapInArrow(_asked, "block long, gram long"), "block-sequences")
+    found = log_probabilities(stored(asked.select("gram").distinct(), "sequences"), model)
+    known = asked.join(found.hint("merge"), "gram").select(
+        "block", "gram", *[F.get("values", F.lit(k)).cast("float").alias(f"v{k}") for k in range(FOLDS + 1)])
+    id_type = blocks.schema["ids"].dataType.elementType.simpleString()
+    return blocks.select("block", "rows").groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+        _score, f"doc_id {id_type}, lang string, text_hash long, n_chars long, perplexity double, unseen double")
 
 
 def highest_usual(scored: DataFrame) -> DataFrame:
@@ -293,9 +297,9 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     the documents are kept.  Texts without a character are always rejected.
     Texts may be of any length.
     """
-    # Labels grow with the documents, so they are never broadcast.
+    blocks = packed(docs)
+    scored = stored(perplexity(blocks, train(blocks, trusted)), "perplexities")
     trusted = trusted.select("doc_id").distinct().hint("merge")
-    scored = stored(perplexity(docs, train(docs.join(trusted, "doc_id", "left_semi"))), "perplexities")
     usual = stored(scored.where("n_chars > 1").join(trusted, "doc_id", "left_semi"), "trusted-perplexities")
     leeway = F.exp(CHANCE / F.sqrt("n_chars"))
     passes = F.coalesce(F.col("perplexity") <= F.col("highest") * leeway, F.lit(True))

@@ -7,6 +7,8 @@ beside ``doc_id``.  Further columns of the input can therefore never clash.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, key: str, purpose: str) -> DataFrame:
+    """The same, split by the hash of ``key`` into as many buckets as the session shuffles into.
+
+    Joins and groups by that column then read the stored rows in place and
+    shuffle only the other side.
+    """
+    spark = df.sparkSession
+    name = "stored_" + uuid.uuid4().hex
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.format("parquet").bucketBy(buckets, key).option("path", new_work_dir(spark, purpose)).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # forgets the name; the files stay
+    return table
+
+
 def text_hash(text: Column) -> Column:
     """64-bit hash of a text; with ``doc_id`` it tells rows apart even where ids repeat."""
     return F.xxhash64(F.coalesce(text, F.lit("")))
