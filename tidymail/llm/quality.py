@@ -40,7 +40,7 @@ ORDER = 4
 #: Parts of the trusted texts that are left out in turn.  Equal texts are in the same one.
 FOLDS = 5
 #: Bytes of text in a block, unless a single text has more; every row counts for some bytes itself.
-BLOCK_SIZE, ROW_SIZE = 1 << 25, 64
+BLOCK_SIZE, ROW_SIZE = 1 << 24, 64
 #: Quantiles of trusted log perplexities that span their usual range, and how
 #: many times that range a document may lie above it.
 USUAL = (0.05, 0.95)
@@ -52,12 +52,12 @@ DOUBT = 3.0
 CHANCE = 4.0
 
 _START, _END = "\x02" * (ORDER - 1), "\x03"
-#: Texts looked at at a time, and their characters: when counting, and, with several numbers for each, when scoring.
-_BATCH, _SLAB, _SCORED = 64, 1 << 21, 1 << 17
+#: Texts and characters looked at at a time.
+_BATCH, _SLAB = 64, 1 << 17
 _CHAR = np.uint64(16)
 
 
-def _windows(texts: list[str], slab: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _windows(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Windows of four characters, each one number of 4 x 16 bits, and the text each belongs to.
 
     Every character of a text, and its end, is the last of one window.
@@ -65,8 +65,8 @@ def _windows(texts: list[str], slab: int) -> Iterator[tuple[np.ndarray, np.ndarr
     """
     for at, text in enumerate(texts):
         whole = _START + text + _END
-        for start in range(0, len(whole) - ORDER + 1, slab):
-            part = whole[start:start + slab + ORDER - 1]
+        for start in range(0, len(whole) - ORDER + 1, _SLAB):
+            part = whole[start:start + _SLAB + ORDER - 1]
             chars = np.minimum(np.frombuffer(part.encode("utf-32-le", "replace"), np.uint32), 0xFFFF).astype(np.uint64)
             size = len(chars) - ORDER + 1
             code = chars[:size].copy()
@@ -75,18 +75,41 @@ def _windows(texts: list[str], slab: int) -> Iterator[tuple[np.ndarray, np.ndarr
             yield code, np.full(size, at)
 
 
-def _joined(texts: list[str], slab: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The same, with the windows of short texts put together."""
-    codes, owners, size = [], [], 0
-    for code, owner in _windows(texts, slab):
-        codes.append(code)
-        owners.append(owner)
-        size += len(code)
-        if size >= slab:
+def _joined(texts: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same, with the windows of short texts put together; few texts are unpacked at a time."""
+    for at in range(0, len(texts), _BATCH):
+        codes, owners, size = [], [], 0
+        for code, owner in _windows(texts.slice(at, _BATCH).to_pylist()):
+            codes.append(code)
+            owners.append(owner + at)
+            size += len(code)
+            if size >= _SLAB:
+                yield np.concatenate(codes), np.concatenate(owners)
+                codes, owners, size = [], [], 0
+        if codes:
             yield np.concatenate(codes), np.concatenate(owners)
-            codes, owners, size = [], [], 0
-    if codes:
-        yield np.concatenate(codes), np.concatenate(owners)
+
+
+def _distinct(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct windows of all texts and how often each occurs."""
+    grams, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    waiting, size = [], 0
+    for codes, _ in _joined(texts):
+        waiting.append(np.unique(codes, return_counts=True))
+        size += len(waiting[-1][0])
+        if size > max(_SLAB, len(grams)):
+            grams, counts = _merged([(grams, counts), *waiting])
+            waiting, size = [], 0
+    return _merged([(grams, counts), *waiting])
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of counts that were taken apart."""
+    grams, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(grams, kind="stable")
+    grams, counts = grams[order], counts[order]
+    first = np.flatnonzero(np.diff(grams, prepend=~grams[:1]))
+    return grams[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
 def _fold(text: Column) -> Column:
@@ -123,7 +146,7 @@ def packed(docs: DataFrame) -> DataFrame:
     return stored_by(texts.mapInArrow(_blocks, f"block long, ids array<{id_type}>, rows binary"), "block", "text-blocks")
 
 
-def _unpacked(block: pa.Table) -> pa.Table:
+def _unpacked(block: pa.Table | pa.RecordBatch) -> pa.Table:
     return pa.ipc.open_stream(block["rows"][0].as_buffer()).read_all()
 
 
@@ -132,9 +155,8 @@ def _count(block: pa.Table, chosen: pa.Table) -> pa.Table:
     rows = _unpacked(block).take(chosen["at"])
     folds, found = rows["fold"].to_numpy(), [(np.empty(0, np.int32), np.empty(0, np.uint64), np.empty(0, np.int64))]
     for fold in np.unique(folds):
-        for codes, _ in _joined(rows["text"].filter(pa.array(folds == fold)).to_pylist(), _SLAB):
-            gram, count = np.unique(codes, return_counts=True)
-            found.append((np.full(len(gram), fold, np.int32), gram, count))
+        gram, count = _distinct(rows["text"].filter(pa.array(folds == fold)))
+        found.append((np.full(len(gram), fold, np.int32), gram, count))
     fold, gram, count = map(np.concatenate, zip(*found))
     return pa.table({"fold": fold, "gram": gram.view(np.int64), "n": count})
 
@@ -204,22 +226,13 @@ def train(blocks: DataFrame, trusted: DataFrame) -> DataFrame:
 def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct sequences of each block."""
     for one in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
-        rows, grams = _unpacked(pa.table(one)), np.empty(0, np.uint64)
-        for codes, _ in _joined_rows(rows, _SLAB):
-            grams = np.union1d(grams, codes)
+        grams, _ = _distinct(_unpacked(one)["text"])
         for at in range(0, len(grams), _SLAB):
             part = grams[at:at + _SLAB].view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), one["block"][0].as_py())), pa.array(part)],
                                              names=["block", "gram"])
 
 
-def _joined_rows(rows: pa.Table, slab: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Windows of all texts, each with its row; few texts are unpacked at a time."""
-    for at in range(0, rows.num_rows, _BATCH):
-        for codes, owner in _joined(rows["text"].slice(at, _BATCH).to_pylist(), slab):
-            yield codes, owner + at
-
-
 def log_probabilities(grams: DataFrame, model: DataFrame) -> DataFrame:
     """Of the last character of each sequence, given those before it, by each model.
 
@@ -253,7 +266,7 @@ def _score(block: pa.Table, known: pa.Table) -> pa.Table:
     grams, values = grams[order], np.column_stack([known[f"v{k}"].to_numpy()[order] for k in range(FOLDS + 1)])
     folds = rows["fold"].to_numpy()
     total, unseen, size = np.zeros(len(folds)), np.zeros(len(folds)), np.zeros(len(folds), np.int64)
-    for codes, owner in _joined_rows(rows, _SCORED):
+    for codes, owner in _joined(rows["text"]):
         first, last, at = owner[0], owner[-1] + 1, np.searchsorted(grams, codes)
         total[first:last] += np.bincount(owner - first, values[at, 0])
         unseen[first:last] += np.bincount(owner - first, values[at, folds[owner]])
