@@ -60,6 +60,19 @@ def test_later_categories_use_earlier_ones():
     assert (found[0] > 0.7).all() and (found[1] < 0.3).all()
 
 
+def test_labels_of_a_left_out_fold_do_not_choose_features(monkeypatch):
+    monkeypatch.setattr(toxicity, "FEATURES", 20)
+    rng = np.random.default_rng(1)
+    texts = [" ".join("".join(rng.choice(list("abcdef"), 6)) for _ in range(12)) for _ in range(90)]
+    targets, fold = rng.integers(0, 2, (90, 1)), np.arange(90) % toxicity.FOLDS
+    few = toxicity.Rows.of(texts, toxicity._promising(texts, targets, fold))
+    every, none = toxicity.Rows.of(texts), np.empty((90, 0))
+    assert len(few.codes) < len(every.codes) / 2
+    for k in range(toxicity.FOLDS):
+        fits = [toxicity.Link.fit(rows, none, targets[:, 0].astype(float), fold != k) for rows in (few, every)]
+        assert fits[0].codes.tolist() == fits[1].codes.tolist()
+
+
 def test_toxicity_of_odd_rows(spark):
     docs = documents(spark, [(1, None), (2, ""), (None, "x"), (2, "")])
     labels = spark.createDataFrame([(1, 0), (2, None), (9, 1)], "doc_id long, toxic int")

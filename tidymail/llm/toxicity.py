@@ -75,17 +75,28 @@ def _surprise(seen: np.ndarray, hits: np.ndarray, rate: float) -> np.ndarray:
     return np.abs(hits - seen * rate) / np.sqrt(seen * max(rate * (1 - rate), 1e-9) + 1)
 
 
-def _promising(texts: list[str], targets: np.ndarray) -> np.ndarray:
-    """Which codes are worth keeping in memory: several times what a model uses, for each category."""
-    seen, hits = np.zeros(1 << _BITS), np.zeros((targets.shape[1], 1 << _BITS))
-    for text, target in zip(texts, targets, strict=True):
+def _promising(texts: list[str], targets: np.ndarray, fold: np.ndarray) -> np.ndarray:
+    """Which codes are worth keeping in memory: several times what a model uses, for each category.
+
+    They are chosen once from all rows and once without each fold, so a model
+    trained without a fold finds the same codes as if all had been kept, and
+    the labels of that fold have no say in them.
+    """
+    seen = np.zeros((FOLDS, 1 << _BITS), np.int32)
+    hits = np.zeros((FOLDS, targets.shape[1], 1 << _BITS), np.int32)
+    for text, target, own in zip(texts, targets, fold, strict=True):
         codes = np.unique(np.concatenate(list(_codes(text))))
-        seen[codes] += 1
+        seen[own, codes] += 1
         for k in np.flatnonzero(target):
-            hits[k, codes] += 1
+            hits[own, k, codes] += 1
     out = np.zeros(1 << _BITS, bool)
-    for own, rate in zip(hits, targets.mean(0), strict=True):
-        out[np.argsort(-_surprise(seen, own, rate), kind="stable")[:4 * FEATURES]] = True
+    for left_out in (None, *range(FOLDS)):
+        use = [k for k in range(FOLDS) if k != left_out]
+        rows = np.isin(fold, use)
+        if rows.any():
+            for k, rate in enumerate(targets[rows].mean(0)):
+                surprise = _surprise(seen[use].sum(0), hits[use, k].sum(0), rate)
+                out[np.argsort(-surprise, kind="stable")[:4 * FEATURES]] = True
     return out
 
 
@@ -159,8 +170,8 @@ def _limit(probability: np.ndarray, target: np.ndarray) -> float:
 
 def fit(texts: list[str], targets: np.ndarray) -> Chain:
     """Train the chain; ``targets`` has a row of zeros and ones per text, a column per category."""
-    rows, everyone = Rows.of(texts, _promising(texts, targets)), np.ones(len(texts), bool)
     fold = np.arange(len(texts)) % FOLDS
+    rows, everyone = Rows.of(texts, _promising(texts, targets, fold)), np.ones(len(texts), bool)
     earlier, links, limits = np.empty((len(texts), 0)), [], []
     for target in targets.T.astype(float):
         links.append(Link.fit(rows, earlier, target, everyone))
