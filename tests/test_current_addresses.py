@@ -52,6 +52,16 @@ def test_a_small_commit_leaves_other_parts_alone(spark, tmp_path):
     assert {r.line1 for r in live_rows(table.state(2)).collect()} == {"0 MAIN ST", "1 MAIN ST", "2 MAIN ST"}
 
 
+def test_merging_changes_does_not_write_the_first_layer_again(spark, tmp_path):
+    table = AddressTable(spark, str(tmp_path), parts=1, max_layers=2)
+    for n in range(6):
+        rows = [_event(1000 * n + i, i, "update", f"{n} MAIN ST", n, n) for i in (range(200) if n == 0 else [n])]
+        table.commit(event_state(spark.createDataFrame(rows, EVENT)), n)
+    written = {folder: spark.read.parquet(str(tmp_path / "data" / folder)).count() for folder in os.listdir(tmp_path / "data")}
+    assert sorted(written.values())[-2:] == [5, 200]
+    assert sorted(r.line1 for r in live_rows(table.state()).collect() if r.line1 != "0 MAIN ST") == [f"{n} MAIN ST" for n in range(1, 6)]
+
+
 def test_a_stopped_cleanup_harms_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch):
     table = _small_table(spark, str(tmp_path))
     want = {n: sorted(spark_rows(live_rows(table.state(n)))) for n in (3, 4)}

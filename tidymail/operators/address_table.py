@@ -2,8 +2,9 @@
 
 Every commit writes only the changed contacts, as a new layer on the parts
 they belong to, and a list of the layers that make up the new version.  Parts
-without changes are not touched.  A part with too many layers is merged into
-one.  Reading merges the layers of each contact with the order-independent
+without changes are not touched.  In a part with too many layers, the changes
+are merged into one layer; its first layer, with most of the contacts, is not
+written again.  Reading merges the layers of each contact with the order-independent
 register of ``operators.history``, so late events never win over newer ones.
 
 Folders under ``root``: ``data/<name>/part=<p>`` holds layers and
@@ -90,8 +91,10 @@ class AddressTable:
         layers += self._write(state.select(*STATE_SCHEMA), version)
         crowded = {part for part, count in Counter(part for part, _ in layers).items() if count > self.max_layers}
         if crowded:
-            merged = self._write(self._read([layer for layer in layers if layer[0] in crowded]), version)
-            layers = [layer for layer in layers if layer[0] not in crowded] + merged
+            first = set(dict(reversed(layers)).items()) if self.max_layers > 1 else set()
+            changes = {layer for layer in layers if layer[0] in crowded and layer not in first}
+            merged = self._write(self._read(sorted(changes)), version)
+            layers = [layer for layer in layers if layer not in changes] + merged
         self._record(version, layers)
 
     def _record(self, version: int, layers: list[tuple[int, str]]) -> None:
